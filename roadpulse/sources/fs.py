@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +44,25 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, hsrc = _fs_and_path(spark, src)
     _, hdst = _fs_and_path(spark, dst)
     return bool(fs.rename(hsrc, hdst))
+
+
+def publish(spark: SparkSession, final_path: str, write: Callable[[str], None]) -> str:
+    """Write a folder through ``write(path)`` and make it visible at ``final_path`` only once committed.
+
+    The write goes to a fresh attempt folder beside the target; after Spark's job commit has
+    marked it complete it is renamed into place. An existing ``final_path`` is never replaced,
+    and an interrupted attempt is left where readers never look.
+    """
+    final_path = final_path.rstrip("/")
+    parent, name = final_path.rsplit("/", 1)
+    if exists(spark, final_path):
+        raise FileExistsError(final_path)
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex}"
+    write(attempt)
+    if not is_complete(spark, attempt):
+        raise RuntimeError(f"write into {attempt} did not commit")
+    fs, _ = _fs_and_path(spark, parent)
+    fs.mkdirs(_fs_and_path(spark, parent)[1])
+    if not rename(spark, attempt, final_path):
+        raise RuntimeError(f"could not publish {attempt} as {final_path}")
+    return final_path

@@ -8,7 +8,8 @@ The empty string and NULL share one spelling (nothing), so an empty string loads
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.schemas import EVENT_TABLE_SCHEMA, TSV_COLUMNS
@@ -51,3 +52,9 @@ def tsv_typed_load(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def tsv_line(events: DataFrame) -> Column:
+    """The exported text of one row (without the line break), as ``tsv_export`` writes it."""
+    opts = {k: v for k, v in _COMMON.items() if k not in ("header", "lineSep")}
+    return F.to_csv(F.struct(*[F.col(c) for c in TSV_COLUMNS]), opts)

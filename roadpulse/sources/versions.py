@@ -1,8 +1,9 @@
 """An event table kept as numbered, immutable Parquet versions.
 
 Parquet files are never updated in place: every load writes a new version folder, and the
-table is its newest version whose write committed (``_SUCCESS``). A run that stops before its
-commit leaves an incomplete folder that readers ignore, so rerunning yields the same table.
+table is its newest version. A version is written into an attempt folder and renamed into
+place only after Spark's job commit, so a run that stops midway leaves nothing readers see,
+and rerunning it yields the same table.
 """
 
 from __future__ import annotations
@@ -48,5 +49,9 @@ class VersionedTable:
         if version is None:
             existing = self._all_numbers()
             version = (existing[-1] + 1) if existing else 0
-        df.write.mode("errorifexists").option("compression", "zstd").parquet(self.path(version))
+        fs.publish(
+            self.spark,
+            self.path(version),
+            lambda p: df.write.mode("errorifexists").option("compression", "zstd").parquet(p),
+        )
         return version
