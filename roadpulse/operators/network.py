@@ -2,10 +2,11 @@
 
 Links are built without pairing segments: every segment ending at a point links to the
 smallest code ending there (a star per point), so a junction where many roads meet costs one
-row per road, not one per pair. Components come from min-label propagation with pointer
-jumping: each round every node takes the least label among itself and its neighbours, then the
-label of its label. Labels only decrease, so the rounds needed grow with the logarithm of the
-longest chain rather than its length. Every round is checkpointed to keep lineage short.
+row per road, not one per pair. Components come from the alternating large-star / small-star
+edge rewriting of Kiveris et al. (SoCC 2014): each round rewires every edge towards the
+smallest node it can see, so long chains of roads collapse in a number of rounds that grows
+with the logarithm of their length. Every round is checkpointed to keep lineage short, and a
+node's row never gathers more than its own neighbours.
 """
 
 from __future__ import annotations
@@ -48,39 +49,56 @@ def endpoint_links(endpoints: DataFrame) -> DataFrame:
     )
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge, self-loops removed."""
+    e = edges.where(F.col("a") != F.col("b"))
+    return e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _canonical(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once, as (larger, smaller), self-loops removed."""
+    return (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the node's smallest neighbour (or itself)."""
+    both = _undirected(edges)
+    least = both.groupBy("a").agg(F.min("b").alias("_mb")).select("a", F.least("a", "_mb").alias("m"))
+    larger = both.where(F.col("b") > F.col("a")).join(least, "a")
+    return _canonical(larger.select(F.col("b").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    smaller = _undirected(edges).where(F.col("b") < F.col("a"))
+    least = smaller.groupBy("a").agg(F.min("b").alias("m"))
+    to_least = smaller.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return _canonical(to_least.union(least.select("a", F.col("m").alias("b"))))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) with component the smallest node id reachable from ``node``.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``a`` and ``b`` and is read as undirected.
+    At the fixed point every component is a star around its smallest node.
     """
-    both = materialize(
-        edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    )
-    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    current = materialize(_canonical(edges.select("a", "b")))
     for _ in range(max_rounds):
-        nbr = (
-            both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("_lb")), "b")
-            .groupBy("a")
-            .agg(F.min("_lb").alias("_m"))
-        )
-        spread = labels.join(nbr, F.col("node") == F.col("a"), "left").select(
-            "node", F.least("label", F.coalesce("_m", "label")).alias("label")
-        )
-        parents = spread.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = spread.join(parents, F.col("label") == F.col("_p"), "left").select(
-            "node", F.least("label", F.coalesce("_pl", "label")).alias("label")
-        )
-        new_labels = materialize(jumped)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
+        nxt = materialize(_small_star(_large_star(current)))
+        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        current = nxt
         if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+            roots = current.groupBy("a").agg(F.min("b").alias("component"))
+            return (
+                nodes.select("node")
+                .distinct()
+                .join(roots, F.col("node") == F.col("a"), "left")
+                .select("node", F.coalesce("component", "node").alias("component"))
+            )
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
