@@ -1,17 +1,20 @@
 """Size-checked broadcasting.
 
-A side is broadcast only after it has been materialised in the shared checkpoint folder and its
-row count is known to be under a limit; above the limit the join keeps its shuffle strategy.
+A side is broadcast only after it has been materialised in the shared checkpoint folder and both
+its row count and its estimated size in bytes are known to be under limits; above either limit
+the join keeps its shuffle strategy (and adaptive execution may still pick a broadcast when the
+runtime statistics allow it).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.session import checkpoint_root
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -20,11 +23,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Materialise ``df`` and broadcast it when it has at most ``max_rows`` rows.
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    row_bytes: Column | None = None,
+) -> tuple[DataFrame, bool]:
+    """Materialise ``df`` and broadcast it when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    Returns the frame to join with and whether it is broadcast.
+    ``row_bytes`` estimates one row's in-memory size; by default every row counts 64 bytes plus
+    the length of its string columns. Returns the frame to join with and whether it is broadcast.
     """
     saved = materialize(df)
-    small = saved.limit(max_rows + 1).count() <= max_rows
+    if row_bytes is None:
+        strings = [F.coalesce(F.length(c.name), F.lit(0)) for c in saved.schema.fields if c.dataType.typeName() == "string"]
+        row_bytes = F.lit(64)
+        for s in strings:
+            row_bytes = row_bytes + s
+    probe = saved.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
+    ).first()
+    small = probe["rows"] <= max_rows and probe["bytes"] <= max_bytes
     return (F.broadcast(saved) if small else saved), small

@@ -35,22 +35,23 @@ def dedup_events(rows: DataFrame, priority: tuple[str | Column, ...] = ("fetched
     return best.select("event_id", *[F.col(f"_best._v_{c}").alias(c) for c in payload])
 
 
-def upsert_events(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_events(stored: DataFrame, batch: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Merge a deduplicated batch into the event table.
 
     New keys are inserted with a NULL road code. Existing keys take all eighteen loaded columns
     from the batch, NULLs included and regardless of recency, and keep their stored ``tmc``.
     Keys only stored are unchanged. Applying the same batch twice gives the same table.
+    ``carry`` names extra stored columns to keep (NULL for new keys).
     """
     b = batch.select(
         *[F.col(c).alias(f"_b_{c}") for c in LOADED_COLUMNS], F.lit(True).alias("_in_batch")
     )
-    joined = stored.select(*EVENT_COLUMNS).join(b, F.col("event_id") == F.col("_b_event_id"), "full_outer")
+    joined = stored.select(*EVENT_COLUMNS, *carry).join(b, F.col("event_id") == F.col("_b_event_id"), "full_outer")
     in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
     cols = [F.coalesce(F.col("_b_event_id"), F.col("event_id")).alias("event_id")]
     cols += [F.when(in_batch, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in LOADED_COLUMNS[1:]]
     cols.append(F.col("tmc"))
-    return joined.select(*cols)
+    return joined.select(*cols, *carry)
 
 
 def fill_missing_tmc(events: DataFrame, matches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ join against a table with one row per key.
 Clearance time is predicted with a back-off median in log space: the median of ln(minutes) for
 the event's lower-cased type when the training rows hold enough of that type, else for its
 category, else over all training rows. The median minimises absolute error, which is how the
-prediction is judged.
+prediction is measured.
 
 Categories of types the taxonomy does not list come from a multinomial naive Bayes text model
 over descriptions and type names, trained on events whose type the taxonomy does list.

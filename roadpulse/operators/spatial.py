@@ -26,7 +26,7 @@ from roadpulse.functions.geometry import (
     point_edges_distance,
     wkb_to_parts,
 )
-from roadpulse.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, materialize
+from roadpulse.functions.sizing import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_small, materialize
 
 DEFAULT_CELL_DEG = 0.01
 
@@ -36,6 +36,7 @@ class MatchParams:
     radius_m: float = DEFAULT_RADIUS_M
     cell_deg: float = DEFAULT_CELL_DEG
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
 
 
 def segment_load(road_segments: DataFrame) -> DataFrame:
@@ -87,7 +88,9 @@ def prepare_segments(road_segments: DataFrame, params: MatchParams = MatchParams
         edges("parts").alias("s_edges"),
     )
     cells = _explode_cells(segs, "s_box", params.cell_deg)
-    return broadcast_if_small(cells, params.broadcast_rows)
+    # A cell row holds the code, two boxes' worth of doubles and 40 bytes per edge.
+    row_bytes = F.lit(96) + F.length("tmc") + F.lit(40) * F.size("s_edges")
+    return broadcast_if_small(cells, params.broadcast_rows, params.broadcast_bytes, row_bytes)
 
 
 def event_cells(events: DataFrame, params: MatchParams = MatchParams()) -> DataFrame:

@@ -11,6 +11,11 @@ batch job does (validate, clean, deduplicate, upsert, match) and publishes:
   epoch, so hourly totals are sums over epochs and late records always count.
 
 Nothing uses an event-time watermark: late corrections are applied, never dropped.
+
+Road codes the stream assigns itself are flagged (``_matched``, never exposed). When a later run
+revises such an event, the code is cleared and the event matched again from its new state, so
+after all runs the table equals one batch load of every run, which matches once on final rows.
+Codes present in the starting table are never touched.
 """
 
 from __future__ import annotations
@@ -22,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.parse import parse_feed_timestamp
-from roadpulse.functions.sizing import materialize
+from roadpulse.functions.sizing import broadcast_if_small, materialize
 from roadpulse.operators.clean import batch_validation, clean_raw_events, quarantined_records
-from roadpulse.operators.merge import dedup_events, fill_missing_tmc, upsert_events
+from roadpulse.operators.merge import dedup_events, upsert_events
 from roadpulse.operators.reports import segment_event_counts
 from roadpulse.operators.spatial import MatchParams, nearest_segment_join, prepare_segments
 from roadpulse.schemas import EVENT_COLUMNS, LOADED_COLUMNS, RAW_EVENT_SCHEMA
@@ -32,6 +37,10 @@ from roadpulse.sources import fs
 from roadpulse.sources.versions import VersionedTable
 
 
+# Hidden flag column of the stream's table: the road code was assigned by the stream itself.
+MATCHED = "_matched"
+
+
 @dataclass(frozen=True)
 class StreamLayout:
     """Folders of one continuous load under ``root``."""
@@ -108,18 +117,31 @@ class RunApplier:
         cleaned = clean_raw_events(batch, self.taxonomy, rejected)
         self._write_hourly(spark, batch, rejected, epoch_id)
 
-        deduped = dedup_events(cleaned, ("fetched_at", "batch_id"))
-        merged = upsert_events(prev, deduped.select(*LOADED_COLUMNS))
+        deduped = materialize(dedup_events(cleaned, ("fetched_at", "batch_id")))
+        touched, _ = broadcast_if_small(deduped.select("event_id", F.lit(True).alias("_touched")))
+        revised = F.coalesce(F.col("_touched"), F.lit(False)) & F.col(MATCHED)
+        base = prev.join(touched, "event_id", "left").select(
+            *[F.when(revised, F.lit(None).cast("string")).otherwise(F.col("tmc")).alias("tmc") if c == "tmc" else F.col(c)
+              for c in EVENT_COLUMNS],
+            (F.col(MATCHED) & ~revised).alias(MATCHED),
+        )
+        merged = upsert_events(base, deduped.select(*LOADED_COLUMNS), carry=(MATCHED,))
         todo = merged.where(
             F.col("close_time").isNotNull() & F.col("tmc").isNull() & F.col("point_geom").isNotNull()
         )
-        matches = nearest_segment_join(todo, self.road_segments, self.params, self.segment_cells())
-        result = fill_missing_tmc(merged, matches).select(*EVENT_COLUMNS)
+        matches = nearest_segment_join(todo, self.road_segments, self.params, self.segment_cells()).select(
+            "event_id", F.col("tmc").alias("_m_tmc")
+        )
+        joined = merged.join(matches, "event_id", "left")
+        result = joined.select(
+            *[F.coalesce("tmc", "_m_tmc").alias("tmc") if c == "tmc" else F.col(c) for c in EVENT_COLUMNS],
+            (F.coalesce(F.col(MATCHED), F.lit(False)) | F.col("_m_tmc").isNotNull()).alias(MATCHED),
+        )
         store.write(result, version)
 
         counts = VersionedTable(spark, self.layout.segment_counts)
         if version not in counts.versions():
-            counts.write(segment_event_counts(store.read(version)), version)
+            counts.write(segment_event_counts(store.read(version).select(*EVENT_COLUMNS)), version)
 
     def _write_hourly(self, spark: SparkSession, batch: DataFrame, rejected: DataFrame, epoch_id: int) -> None:
         pairs_dir = _epoch_dir(self.layout.hour_events, epoch_id)
@@ -170,8 +192,8 @@ def start_event_stream(
     layout = StreamLayout(root.rstrip("/"))
     store = VersionedTable(spark, layout.table)
     if store.latest() is None:
-        store.write(stored.select(*EVENT_COLUMNS), 0)
-        VersionedTable(spark, layout.segment_counts).write(segment_event_counts(store.read(0)), 0)
+        store.write(stored.select(*EVENT_COLUMNS, F.lit(False).alias(MATCHED)), 0)
+        VersionedTable(spark, layout.segment_counts).write(segment_event_counts(stored.select(*EVENT_COLUMNS)), 0)
     source = spark.readStream.schema(RAW_EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
     writer = source.writeStream.foreachBatch(RunApplier(layout, taxonomy, road_segments, params)).option(
         "checkpointLocation", layout.checkpoint
@@ -181,7 +203,7 @@ def start_event_stream(
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedTable(spark, StreamLayout(root.rstrip("/")).table).read()
+    return VersionedTable(spark, StreamLayout(root.rstrip("/")).table).read().select(*EVENT_COLUMNS)
 
 
 def current_segment_counts(spark: SparkSession, root: str) -> DataFrame:
