@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.sizing import broadcast_if_small
 from roadpulse.schemas import EVENT_COLUMNS, LOADED_COLUMNS
 
 # Survivor order after run and update recency: the remaining columns in event-table order,
@@ -55,8 +56,12 @@ def upsert_events(stored: DataFrame, batch: DataFrame, carry: tuple[str, ...] =
 
 
 def fill_missing_tmc(events: DataFrame, matches: DataFrame) -> DataFrame:
-    """Write matched codes into rows whose ``tmc`` is NULL; a code already set is never replaced."""
-    m = matches.select(F.col("event_id").alias("_m_event_id"), F.col("tmc").alias("_m_tmc"))
+    """Write matched codes into rows whose ``tmc`` is NULL; a code already set is never replaced.
+
+    The matches are materialised first; when they pass the broadcast size check the table is
+    joined without being shuffled.
+    """
+    m, _ = broadcast_if_small(matches.select(F.col("event_id").alias("_m_event_id"), F.col("tmc").alias("_m_tmc")))
     joined = events.join(m, F.col("event_id") == F.col("_m_event_id"), "left")
     return joined.select(
         *[F.coalesce(F.col("tmc"), F.col("_m_tmc")).alias("tmc") if c == "tmc" else F.col(c) for c in events.columns]

@@ -50,8 +50,12 @@ def merge_and_match(
     params: MatchParams = MatchParams(),
     since: str | None = None,
 ) -> DataFrame:
-    """Upsert a deduplicated batch, then snap every closed, unmatched row with a point."""
-    merged = upsert_events(stored, batch.select(*LOADED_COLUMNS))
+    """Upsert a deduplicated batch, then snap every closed, unmatched row with a point.
+
+    The merged table feeds both the match and the final write-back, so it is written once to the
+    checkpoint folder (which keeps its partitioning by ``event_id``) instead of being merged twice.
+    """
+    merged = materialize(upsert_events(stored, batch.select(*LOADED_COLUMNS)))
     return match_events(merged, road_segments, _closed(since), params).select(*EVENT_COLUMNS)
 
 

@@ -125,7 +125,7 @@ class RunApplier:
               for c in EVENT_COLUMNS],
             (F.col(MATCHED) & ~revised).alias(MATCHED),
         )
-        merged = upsert_events(base, deduped.select(*LOADED_COLUMNS), carry=(MATCHED,))
+        merged = materialize(upsert_events(base, deduped.select(*LOADED_COLUMNS), carry=(MATCHED,)))
         todo = merged.where(
             F.col("close_time").isNotNull() & F.col("tmc").isNull() & F.col("point_geom").isNotNull()
         )
@@ -163,7 +163,7 @@ class RunApplier:
             seen = spark.read.parquet(*seen_dirs)
             pairs = pairs.join(seen, ["hour_start", "id"], "left_anti")
         if not fs.exists(spark, pairs_dir):
-            fs.publish(spark, pairs_dir, materialize(pairs).write.parquet)
+            fs.publish(spark, pairs_dir, pairs.write.parquet)
         new_events = spark.read.parquet(pairs_dir).groupBy("hour_start").agg(F.count(F.lit(1)).alias("events"))
         records = rows.groupBy("hour_start").agg(F.count(F.lit(1)).alias("records"))
         per_hour = records.join(new_events, "hour_start", "full_outer").select(
