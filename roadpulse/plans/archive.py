@@ -50,15 +50,10 @@ def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_runs(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Archived history elements as delivered runs: one run per response, ordered by received time."""
-    lines = archive.read_response_archive(spark, archive_dir)
-    files = spark.read.option("wholetext", True).text(f"{archive_dir.rstrip('/')}/*.ndjson.gz")
-    received = files.select(
-        F.regexp_extract(F.input_file_name(), r"\.r(\d+)\.ndjson\.gz$", 1).cast("long").alias("response_id"),
-        F.to_timestamp(F.regexp_extract(F.input_file_name(), r"\.(\d{8}T\d{6})\.r\d+\.ndjson\.gz$", 1), "yyyyMMdd'T'HHmmss")
-        .cast("timestamp_ntz")
-        .alias("received_at"),
-    )
-    recs = envelopes.line_records(lines.join(received, "response_id"))
+    lines = archive.read_response_archive(spark, archive_dir, with_file=True)
+    stamp = F.regexp_extract("archive_file", r"\.(\d{8}T\d{6})\.r\d+\.ndjson\.gz$", 1)
+    received = F.to_timestamp(stamp, "yyyyMMdd'T'HHmmss").cast("timestamp_ntz")
+    recs = envelopes.line_records(lines.select("response_id", "position", "line", received.alias("received_at")))
     return recs.select(
         *envelopes.FIELDS,
         F.col("response_id").alias("batch_id"),

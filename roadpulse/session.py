@@ -1,8 +1,9 @@
 """Session settings and the shared work folder.
 
 Jobs that publish tables or cut lineage write under the folder the cluster names in
-``spark.checkpoint.dir``. Only when that setting is absent (a laptop, a test) is a private
-folder created and registered as the checkpoint folder.
+``spark.checkpoint.dir``. Only a local-mode session without that setting (a laptop, a test) gets
+a private folder; on a cluster the setting is required, because a machine-local folder would not
+survive the loss of an executor.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder: jobs publish and checkpoint there")
     local = tempfile.mkdtemp(prefix="roadpulse-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -23,11 +23,12 @@ from __future__ import annotations
 import hashlib
 import importlib
 import json
-import os
 import sys
 import urllib.request
 from dataclasses import dataclass
 
+import pyarrow.fs as pafs
+
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -102,17 +103,22 @@ class RecordedTransport:
 
     def __init__(self, options: dict):
         root = options["recordings"]
-        self.root = root[len("file:"):] if root.startswith("file:") else root
+        if root.startswith("file:"):
+            root = root[len("file:"):]
+        # Arrow's file systems read local, HDFS and object-store paths alike.
+        self.fs, self.root = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
 
     def post(self, url: str, body: dict) -> tuple[int, str]:
         endpoint = "history" if "eventCategoryIds" in body else "live"
-        folder = os.path.join(self.root, endpoint, f"window={window_key(body['startDateTime'], body['endDateTime'])}")
+        folder = f"{self.root}/{endpoint}/window={window_key(body['startDateTime'], body['endDateTime'])}"
         elements = []
-        if os.path.isdir(folder):
-            for name in sorted(os.listdir(folder)):
-                if name.startswith("part-"):
-                    with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                        elements.extend(line.rstrip("\n") for line in fh if line.strip())
+        if self.fs.get_file_info(folder).type == pafs.FileType.Directory:
+            infos = self.fs.get_file_info(pafs.FileSelector(folder))
+            for info in sorted(infos, key=lambda i: i.path):
+                if info.base_name.startswith("part-"):
+                    with self.fs.open_input_stream(info.path) as fh:
+                        text = fh.read().decode("utf-8")
+                    elements.extend(line for line in text.split("\n") if line.strip())
         return 200, '{"%s":[%s]}' % (ENVELOPE_KEYS[endpoint], ",".join(elements))
 
 
