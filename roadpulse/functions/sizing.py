@@ -11,16 +11,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.session import checkpoint_root
+from roadpulse.session import new_work_dir
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy (lineage cut)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as Parquet under the shared checkpoint folder and continue from the copy.
+
+    This cuts lineage like ``checkpoint()`` but computes ``df`` only once (an eager checkpoint of
+    an unpersisted frame runs it twice: once to count, once to write), and the columnar copy is
+    read back with column pruning. The copy lives in the shared folder, so it survives the loss
+    of executors.
+    """
+    return materialize_at(df)[0]
+
+
+def materialize_at(df: DataFrame) -> tuple[DataFrame, str]:
+    """``materialize`` that also returns the folder holding the copy."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), path
 
 
 def broadcast_if_small(
@@ -35,6 +48,17 @@ def broadcast_if_small(
     the length of its string columns. Returns the frame to join with and whether it is broadcast.
     """
     saved = materialize(df)
+    small = is_small(saved, max_rows, max_bytes, row_bytes)
+    return (F.broadcast(saved) if small else saved), small
+
+
+def is_small(
+    saved: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    row_bytes: Column | None = None,
+) -> bool:
+    """Whether a materialised frame has at most ``max_rows`` rows and ``max_bytes`` estimated bytes."""
     if row_bytes is None:
         strings = [F.coalesce(F.length(c.name), F.lit(0)) for c in saved.schema.fields if c.dataType.typeName() == "string"]
         row_bytes = F.lit(64)
@@ -43,5 +67,4 @@ def broadcast_if_small(
     probe = saved.limit(max_rows + 1).agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
     ).first()
-    small = probe["rows"] <= max_rows and probe["bytes"] <= max_bytes
-    return (F.broadcast(saved) if small else saved), small
+    return probe["rows"] <= max_rows and probe["bytes"] <= max_bytes

@@ -109,8 +109,15 @@ def run_load_and_match(spark: SparkSession, data_dir: str) -> LoadResult:
 
 
 def load_and_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every delivered run of ``data_dir`` into its stored table and snap to the network."""
-    return run_load_and_match(spark, data_dir).table
+    """Load every delivered run of ``data_dir`` into its stored table and snap to the network.
+
+    The published version is remembered, so reports on the loaded table in the same application
+    read it instead of loading again.
+    """
+    res = run_load_and_match(spark, data_dir)
+    key = (os.path.abspath(data_dir), spark.sparkContext.applicationId)
+    _LOADED_CACHE[key] = VersionedTable(spark, res.table_root).path(res.version)
+    return res.table
 
 
 def loaded_table(spark: SparkSession, data_dir: str) -> DataFrame:
