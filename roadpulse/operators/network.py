@@ -89,7 +89,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     current = materialize(_canonical(edges.select("a", "b")))
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        # Both edge sets are distinct, so they are equal when no edge is missing from either side.
+        diff = nxt.withColumn("_n", F.lit(True)).join(current.withColumn("_c", F.lit(True)), ["a", "b"], "full_outer")
+        changed = diff.where(F.col("_n").isNull() | F.col("_c").isNull()).limit(1).count()
         current = nxt
         if changed == 0:
             roots = current.groupBy("a").agg(F.min("b").alias("component"))
