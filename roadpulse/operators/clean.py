@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.functions.geometry import make_point
 from roadpulse.functions.parse import (
@@ -21,6 +22,7 @@ from roadpulse.functions.parse import (
 from roadpulse.functions.sizing import broadcast_if_small
 from roadpulse.operators.taxonomy import categorize_lookup
 from roadpulse.schemas import (
+    EVENT_TABLE_SCHEMA,
     FEED_FIELDS,
     FEED_NUMBER_FIELDS,
     FEED_TIME_FIELDS,
@@ -111,6 +113,17 @@ def finish_rows(df: DataFrame, keep: tuple[str, ...] = RUN_COLUMNS) -> DataFrame
     return df.select(*LOADED_COLUMNS, F.lit(None).cast("string").alias("tmc"), *keep)
 
 
+def conform_to_target(batch: DataFrame, target: T.StructType = EVENT_TABLE_SCHEMA) -> DataFrame:
+    """The batch with exactly the target's columns, in its order and types; missing columns are typed NULLs."""
+    have = set(batch.columns)
+    return batch.select(
+        *[
+            (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in target.fields
+        ]
+    )
+
+
 def clean_raw_events(raw: DataFrame, taxonomy: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Typed, categorised and pointed rows of every record of accepted runs, repeats kept."""
     typed = type_records(accepted_records(raw, rejected))

@@ -93,6 +93,14 @@ def tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("event_id", tsv.tsv_line(stored).alias("line"))
 
 
+def tsv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-load exported tab-separated text by position into typed columns (any bad value fails the load)."""
+    stored = tables.stored_events(spark, data_dir)
+    out = new_work_dir(spark, "tsv")
+    tsv.tsv_export(stored, out)
+    return tsv.tsv_typed_load(spark, out)
+
+
 def tsv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = tables.stored_events(spark, data_dir)
     out = new_work_dir(spark, "tsv")

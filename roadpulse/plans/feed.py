@@ -153,3 +153,15 @@ def month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.backfill_windows(tables.reload_months(spark, data_dir))
 
+
+
+def event_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored event table read with the declared event-table schema."""
+    return clean.conform_to_target(tables.stored_events(spark, data_dir))
+
+
+def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records of accepted runs given exactly the event table's columns, order and types."""
+    raw = tables.raw_events(spark, data_dir)
+    typed = clean.type_records(clean.accepted_records(raw))
+    return clean.conform_to_target(typed)
