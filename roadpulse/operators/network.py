@@ -69,7 +69,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = _undirected(edges)
     least = both.groupBy("a").agg(F.min("b").alias("_mb")).select("a", F.least("a", "_mb").alias("m"))
     larger = both.where(F.col("b") > F.col("a")).join(least, "a")
-    return _canonical(larger.select(F.col("b").alias("a"), F.col("m").alias("b")))
+    # Repeated edges are harmless to the small-star step, which removes them.
+    rewired = larger.select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return rewired.where(F.col("a") != F.col("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
