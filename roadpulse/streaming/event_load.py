@@ -7,8 +7,9 @@ batch job does (validate, clean, deduplicate, upsert, match) and publishes:
 - the event table as version ``epoch + 1`` (a version that already exists means the epoch was
   applied before a restart, so it is skipped: replays neither lose nor repeat a run);
 - per-(segment, category) counts of the new version;
-- per-hour record counts and newly seen (hour, event) pairs as an append-only folder per
-  epoch, so hourly totals are sums over epochs and late records always count.
+- per-hour record counts and the run's distinct (hour, event) pairs as append-only folders per
+  epoch; totals are summed and de-duplicated when read, so late records always count and no
+  epoch re-reads earlier ones.
 
 Nothing uses an event-time watermark: late corrections are applied, never dropped.
 
@@ -144,34 +145,23 @@ class RunApplier:
             counts.write(segment_event_counts(store.read(version).select(*EVENT_COLUMNS)), version)
 
     def _write_hourly(self, spark: SparkSession, batch: DataFrame, rejected: DataFrame, epoch_id: int) -> None:
+        """Append this run's records per hour and its distinct (hour, event) pairs, one folder per epoch.
+
+        Nothing earlier is re-read: totals are summed and de-duplicated when the counts are read.
+        """
         pairs_dir = _epoch_dir(self.layout.hour_events, epoch_id)
         hourly_dir = _epoch_dir(self.layout.hourly, epoch_id)
-        if fs.exists(spark, hourly_dir):
-            return
         accepted = batch.join(rejected, "batch_id", "left_anti")
         start = parse_feed_timestamp("startDateTime")
         rows = accepted.select(F.date_trunc("hour", start).cast("timestamp_ntz").alias("hour_start"), "id").where(
             F.col("hour_start").isNotNull()
         )
-        seen_dirs = [
-            f"{self.layout.hour_events}/{d}"
-            for d in fs.list_dirs(spark, self.layout.hour_events)
-            if d.startswith("epoch=") and d < f"epoch={epoch_id:08d}"
-        ]
-        pairs = rows.where(F.col("id").isNotNull()).select("hour_start", "id").distinct()
-        if seen_dirs:
-            seen = spark.read.parquet(*seen_dirs)
-            pairs = pairs.join(seen, ["hour_start", "id"], "left_anti")
         if not fs.exists(spark, pairs_dir):
+            pairs = rows.where(F.col("id").isNotNull()).select("hour_start", "id").distinct()
             fs.publish(spark, pairs_dir, pairs.write.parquet)
-        new_events = spark.read.parquet(pairs_dir).groupBy("hour_start").agg(F.count(F.lit(1)).alias("events"))
-        records = rows.groupBy("hour_start").agg(F.count(F.lit(1)).alias("records"))
-        per_hour = records.join(new_events, "hour_start", "full_outer").select(
-            "hour_start",
-            F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-            F.coalesce("events", F.lit(0)).cast("long").alias("events"),
-        )
-        fs.publish(spark, hourly_dir, per_hour.write.parquet)
+        if not fs.exists(spark, hourly_dir):
+            records = rows.groupBy("hour_start").agg(F.count(F.lit(1)).cast("long").alias("records"))
+            fs.publish(spark, hourly_dir, records.write.parquet)
 
 
 def start_event_stream(
@@ -211,11 +201,25 @@ def current_segment_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records per hour summed over applied runs, and distinct events per hour over all of them."""
     layout = StreamLayout(root.rstrip("/"))
-    done = [f"{layout.hourly}/{d}" for d in fs.list_dirs(spark, layout.hourly) if d.startswith("epoch=")]
-    if not done:
+
+    def epochs(base: str) -> list[str]:
+        return [f"{base}/{d}" for d in fs.list_dirs(spark, base) if d.startswith("epoch=")]
+
+    done_hourly, done_pairs = epochs(layout.hourly), epochs(layout.hour_events)
+    if not done_hourly:
         return spark.createDataFrame([], "hour_start timestamp_ntz, records bigint, events bigint")
-    parts = spark.read.parquet(*done)
-    return parts.groupBy("hour_start").agg(
-        F.sum("records").cast("long").alias("records"), F.sum("events").cast("long").alias("events")
+    records = spark.read.parquet(*done_hourly).groupBy("hour_start").agg(F.sum("records").cast("long").alias("records"))
+    if not done_pairs:
+        return records.select("hour_start", "records", F.lit(0).cast("long").alias("events"))
+    events = (
+        spark.read.parquet(*done_pairs)
+        .groupBy("hour_start")
+        .agg(F.count_distinct("id").cast("long").alias("events"))
+    )
+    return records.join(events, "hour_start", "full_outer").select(
+        "hour_start",
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        F.coalesce("events", F.lit(0)).cast("long").alias("events"),
     )
