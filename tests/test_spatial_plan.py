@@ -37,3 +37,19 @@ def test_cell_size_does_not_change_matches(spark):
     pairs_fine = spatial.bbox_candidate_join(events, roads, spatial.MatchParams(cell_deg=0.003))
     assert rows_of_spark(pairs_coarse) == rows_of_spark(pairs_fine)
     assert pairs_fine.count() == pairs_fine.distinct().count()
+
+
+def test_load_merges_once(spark):
+    from pyspark.sql import functions as F
+
+    from roadpulse.operators.clean import clean_raw_events
+    from roadpulse.operators.merge import dedup_events
+    from roadpulse.plans.load import merge_and_match
+
+    d = data_dir("sf0.01")
+    cleaned = clean_raw_events(tables.raw_events(spark, d), tables.event_types(spark, d))
+    result = merge_and_match(tables.stored_events(spark, d), dedup_events(cleaned), tables.road_segments(spark, d))
+    plan = result.where(F.col("tmc").isNotNull())._jdf.queryExecution().executedPlan().toString()
+    # The merged table is written once; the final plan only reads it and joins the matches back.
+    assert "FullOuter" not in plan
+    assert "SortMergeJoin" not in plan
