@@ -83,11 +83,15 @@ def quarantined_records(raw: DataFrame, rejected: DataFrame) -> DataFrame:
     return raw.join(rejected, "batch_id", "left_semi").withColumn("bad", record_is_bad())
 
 
-def accepted_records(raw: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """Records of runs without any bad record. The rejected-run list is size-checked and broadcast."""
-    if rejected is None:
-        rejected = rejected_runs(raw)
-    side, _ = broadcast_if_small(rejected)
+def accepted_records(raw: DataFrame, rejected: DataFrame | None = None, side: DataFrame | None = None) -> DataFrame:
+    """Records of runs without any bad record. The rejected-run list is size-checked and broadcast.
+
+    ``side`` may carry an already size-checked rejected-run list, which is then used as it is.
+    """
+    if side is None:
+        if rejected is None:
+            rejected = rejected_runs(raw)
+        side, _ = broadcast_if_small(rejected)
     return raw.join(side, "batch_id", "left_anti")
 
 
@@ -124,10 +128,19 @@ def conform_to_target(batch: DataFrame, target: T.StructType = EVENT_TABLE_SCHEM
     )
 
 
-def clean_raw_events(raw: DataFrame, taxonomy: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """Typed, categorised and pointed rows of every record of accepted runs, repeats kept."""
-    typed = type_records(accepted_records(raw, rejected))
-    categorised = categorize_lookup(typed, taxonomy)
+def clean_raw_events(
+    raw: DataFrame,
+    taxonomy: DataFrame,
+    rejected: DataFrame | None = None,
+    rejected_side: DataFrame | None = None,
+    taxonomy_lookup: DataFrame | None = None,
+) -> DataFrame:
+    """Typed, categorised and pointed rows of every record of accepted runs, repeats kept.
+
+    ``rejected_side`` and ``taxonomy_lookup`` may carry prepared join sides reused across batches.
+    """
+    typed = type_records(accepted_records(raw, rejected, rejected_side))
+    categorised = categorize_lookup(typed, taxonomy, side=taxonomy_lookup)
     return finish_rows(add_point(categorised))
 
 

@@ -25,15 +25,24 @@ def taxonomy_resolve(event_types: DataFrame) -> DataFrame:
     return event_types.groupBy("event_type").agg(F.max_by("event_category", "entry_no").alias("event_category"))
 
 
-def categorize_lookup(df: DataFrame, taxonomy: DataFrame, type_col: str = "event_type") -> DataFrame:
-    """Add ``event_category``: the taxonomy category of the lower-cased, untrimmed type, else 'other'.
-
-    ``taxonomy`` is the raw taxonomy table (``entry_no``, ``event_type``, ``event_category``).
-    """
+def taxonomy_side(taxonomy: DataFrame) -> DataFrame:
+    """The resolved taxonomy keyed for lookups, materialised and broadcast when it passes the size check."""
     resolved = taxonomy_resolve(taxonomy).select(
         F.col("event_type").alias("_type_key"), F.col("event_category").alias("_taxonomy_category")
     )
-    side, _ = broadcast_if_small(resolved)
+    return broadcast_if_small(resolved)[0]
+
+
+def categorize_lookup(
+    df: DataFrame, taxonomy: DataFrame, type_col: str = "event_type", side: DataFrame | None = None
+) -> DataFrame:
+    """Add ``event_category``: the taxonomy category of the lower-cased, untrimmed type, else 'other'.
+
+    ``taxonomy`` is the raw taxonomy table (``entry_no``, ``event_type``, ``event_category``);
+    ``side`` may carry its prepared lookup side (``taxonomy_side``) for reuse across batches.
+    """
+    if side is None:
+        side = taxonomy_side(taxonomy)
     out = df.withColumn("_type_key", F.lower(F.col(type_col))).join(side, "_type_key", "left")
     return out.withColumn("event_category", F.coalesce("_taxonomy_category", F.lit(DEFAULT_CATEGORY))).drop(
         "_type_key", "_taxonomy_category"

@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.parse import parse_feed_timestamp
-from roadpulse.functions.sizing import broadcast_if_small, materialize
+from roadpulse.functions.sizing import is_small, materialize
 from roadpulse.operators.clean import batch_validation, clean_raw_events, quarantined_records
 from roadpulse.operators.merge import dedup_events, upsert_events
 from roadpulse.operators.reports import segment_event_counts
+from roadpulse.operators.taxonomy import taxonomy_side
 from roadpulse.operators.spatial import MatchParams, nearest_segment_join, prepare_segments
 from roadpulse.schemas import EVENT_COLUMNS, LOADED_COLUMNS, RAW_EVENT_SCHEMA
 from roadpulse.sources import fs
@@ -92,6 +93,12 @@ class RunApplier:
         self.road_segments = road_segments
         self.params = params
         self._segment_cells = None
+        self._taxonomy_lookup = None
+
+    def taxonomy_lookup(self) -> DataFrame:
+        if self._taxonomy_lookup is None:
+            self._taxonomy_lookup = taxonomy_side(self.taxonomy)
+        return self._taxonomy_lookup
 
     def segment_cells(self) -> DataFrame:
         if self._segment_cells is None:
@@ -115,11 +122,14 @@ class RunApplier:
         if not fs.exists(spark, quarantine_dir):
             fs.publish(spark, quarantine_dir, quarantined_records(batch, rejected).write.parquet)
 
-        cleaned = clean_raw_events(batch, self.taxonomy, rejected)
-        self._write_hourly(spark, batch, rejected, epoch_id)
+        # The run list is already written, so only its size is checked before broadcasting it.
+        rejected_side = F.broadcast(rejected) if is_small(rejected) else rejected
+        cleaned = clean_raw_events(batch, self.taxonomy, rejected_side=rejected_side, taxonomy_lookup=self.taxonomy_lookup())
+        self._write_hourly(spark, batch, rejected_side, epoch_id)
 
         deduped = materialize(dedup_events(cleaned, ("fetched_at", "batch_id")))
-        touched, _ = broadcast_if_small(deduped.select("event_id", F.lit(True).alias("_touched")))
+        keys = deduped.select("event_id", F.lit(True).alias("_touched"))
+        touched = F.broadcast(keys) if is_small(keys) else keys
         revised = F.coalesce(F.col("_touched"), F.lit(False)) & F.col(MATCHED)
         base = prev.join(touched, "event_id", "left").select(
             *[F.when(revised, F.lit(None).cast("string")).otherwise(F.col("tmc")).alias("tmc") if c == "tmc" else F.col(c)
