@@ -64,7 +64,5 @@ def is_small(
         row_bytes = F.lit(64)
         for s in strings:
             row_bytes = row_bytes + s
-    probe = saved.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
-    ).first()
+    probe = saved.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).first()
     return probe["rows"] <= max_rows and probe["bytes"] <= max_bytes
