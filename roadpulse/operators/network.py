@@ -5,8 +5,9 @@ smallest code ending there (a star per point), so a junction where many roads me
 row per road, not one per pair. Components come from the alternating large-star / small-star
 edge rewriting of Kiveris et al. (SoCC 2014): each round rewires every edge towards the
 smallest node it can see, so long chains of roads collapse in a number of rounds that grows
-with the logarithm of their length. Every round is checkpointed to keep lineage short, and a
-node's row never gathers more than its own neighbours.
+with the logarithm of their length. Every round is written out to keep lineage short. Near the end one
+node can be the neighbour of almost every other; the smallest neighbours are therefore written out
+before they are joined, which lets adaptive execution split such a node's edges over many tasks.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from roadpulse.functions.geometry import wkb_to_parts
 from roadpulse.functions.sizing import materialize
 
-MAX_ROUNDS = 64
-
 
 def segment_endpoints(road_segments: DataFrame) -> DataFrame:
     """(tmc, x, y) for the first and last vertex of every part of every distinct decodable geometry."""
@@ -67,7 +66,7 @@ def _canonical(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the node's smallest neighbour (or itself)."""
     both = _undirected(edges)
-    least = both.groupBy("a").agg(F.min("b").alias("_mb")).select("a", F.least("a", "_mb").alias("m"))
+    least = materialize(both.groupBy("a").agg(F.min("b").alias("_mb")).select("a", F.least("a", "_mb").alias("m")))
     larger = both.where(F.col("b") > F.col("a")).join(least, "a")
     # Repeated edges are harmless to the small-star step, which removes them.
     rewired = larger.select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -77,33 +76,35 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     smaller = _undirected(edges).where(F.col("b") < F.col("a"))
-    least = smaller.groupBy("a").agg(F.min("b").alias("m"))
+    least = materialize(smaller.groupBy("a").agg(F.min("b").alias("m")))
     to_least = smaller.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _canonical(to_least.union(least.select("a", F.col("m").alias("b"))))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component the smallest node id reachable from ``node``.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``a`` and ``b`` and is read as undirected.
-    At the fixed point every component is a star around its smallest node.
+    At the fixed point every component is a star around its smallest node; every round before it brings
+    some node nearer to its smallest one, so the rounds end.
     """
     current = materialize(_canonical(edges.select("a", "b")))
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(current)))
+    changed = not current.isEmpty()
+    while changed:
+        # Small-star reads the rewired edges twice, so they are written out first.
+        following = materialize(_small_star(materialize(_large_star(current))))
         # Both edge sets are distinct, so they are equal when no edge is missing from either side.
-        diff = nxt.withColumn("_n", F.lit(True)).join(current.withColumn("_c", F.lit(True)), ["a", "b"], "full_outer")
-        changed = diff.where(F.col("_n").isNull() | F.col("_c").isNull()).limit(1).count()
-        current = nxt
-        if changed == 0:
-            roots = current.groupBy("a").agg(F.min("b").alias("component"))
-            return (
-                nodes.select("node")
-                .distinct()
-                .join(roots, F.col("node") == F.col("a"), "left")
-                .select("node", F.coalesce("component", "node").alias("component"))
-            )
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        marked = following.withColumn("_n", F.lit(True)).join(current.withColumn("_c", F.lit(True)), ["a", "b"], "full_outer")
+        changed = not marked.where(F.col("_n").isNull() | F.col("_c").isNull()).isEmpty()
+        current = following
+    # Each edge of a star leads from one node to the smallest, so ``a`` is unique.
+    roots = current.select("a", F.col("b").alias("component"))
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(roots, F.col("node") == F.col("a"), "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )
 
 
 def road_network_components(road_segments: DataFrame) -> DataFrame:
