@@ -94,8 +94,9 @@ def bigrams(text: Column) -> Column:
     """Distinct word bigrams of a text column; words are runs of letters and digits in lower case."""
     cleaned = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     words = F.split(cleaned, " ")
-    pairs = F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.concat_ws(" ", words[i - 1], words[i]))
-    return F.when(F.size(words) > 1, F.array_distinct(pairs)).otherwise(F.array().cast("array<string>"))
+    # Two shifted copies side by side: inside a lambda the words would be cut anew for every pair.
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.array_distinct(F.filter(pairs, lambda pair: pair.isNotNull()))
 
 
 def template_sizes(spark: SparkSession, templates: list[tuple[str, str]], least: float) -> DataFrame:
