@@ -95,9 +95,11 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         return pages.select("page_id", *nothing, declared_language(F.col("html")).alias("declared"), host_of(F.col("url")).alias("host"))
     shared = pages.sparkSession.sparkContext.broadcast(table)
 
-    @F.pandas_udf("array<double>")
-    def text_evidence(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value[trigram_buckets(visible_text(t))].sum(axis=0) * TEXT_WEIGHT for t in texts])
+    @F.pandas_udf("text array<double>, own array<double>")
+    def text_evidence(pages: pd.Series) -> pd.DataFrame:
+        logs = [shared.value[trigram_buckets(visible_text(page))].sum(axis=0) * TEXT_WEIGHT for page in pages]
+        parts = [np.exp(x - x.max()) for x in logs]
+        return pd.DataFrame({"text": logs, "own": [x / x.sum() for x in parts]})
 
     host = host_of(F.col("url"))
     scored = materialize(
@@ -107,11 +109,10 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
             F.substring_index(host, ".", -2).alias("domain"),
             F.substring_index(host, ".", -1).alias("suffix"),
             declared_language(F.col("html")).alias("declared"),
-            text_evidence("html").alias("text"),
-        )
+            text_evidence("html").alias("evidence"),
+        ).select("*", "evidence.*")
     )
     each = range(len(langs))
-    scored = scored.withColumn("own", _chances([F.col("text")[i] for i in each]))
 
     hosts = materialize(_sums(scored, ["host", "domain", "suffix"], "own", len(langs)))
     everywhere = [x + 0.5 for x in _sums(hosts, [], "sums", len(langs)).first()["sums"]]
@@ -133,34 +134,31 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         """How much likelier pages of language i carry the mark than pages in general."""
         return F.log(smoothed(sums, i, overall[i]) / overall[i])
 
-    fused = [
+    fused = F.array(*[
         F.col("text")[i]
         + given("declared_sums", i)
         + given("suffix_sums", i)
         + F.log(smoothed("sums", i, smoothed("domain_sums", i, overall[i])))
         for i in each
-    ]
+    ])
     names = F.array(*[F.lit(x) for x in langs])
-    best = lambda chances: F.get(names, F.array_position(chances, F.array_max(chances)).cast("int") - 1)
-    silent = F.forall("text", lambda x: x == 0)
-    joined = scored.join(hosts, "host").join(declarations, "declared").withColumn("chances", _chances(fused))
+    joined = scored.join(hosts, "host").join(declarations, "declared").withColumn("fused", fused)
+
+    def best(values: str) -> Column:
+        return F.get(names, F.array_position(values, F.array_max(values)).cast("int") - 1)
+
+    # With the largest logarithm taken off, the best language's part is 1.
+    parts = F.transform(F.zip_with("fused", F.array_repeat(F.array_max("fused"), len(langs)), lambda x, top: x - top), F.exp)
     return joined.select(
         "page_id",
-        best(F.col("chances")).alias("lang"),
-        F.array_max("chances").alias("confidence"),
-        F.when(~silent, best(F.col("own"))).alias("text_lang"),
+        best("fused").alias("lang"),
+        (1 / F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)).alias("confidence"),
+        F.when(F.exists("text", lambda x: x != 0), best("own")).alias("text_lang"),
         "declared",
         "host",
     )
 
 
-def _chances(logs: list[Column]) -> Column:
-    """Chances that add up to 1 from logarithms known up to a constant."""
-    top = F.greatest(*logs) if len(logs) > 1 else logs[0]
-    parts = F.array(*[F.exp(x - top) for x in logs])
-    return F.transform(parts, lambda x: x / F.aggregate(parts, F.lit(0.0), lambda a, b: a + b))
-
-
 def _sums(rows: DataFrame, keys: list[str], chances: str, width: int) -> DataFrame:
     """Per group the sum of an array column, place by place."""
     added = F.array(*[F.coalesce(F.sum(F.col(chances)[i]), F.lit(0.0)) for i in range(width)])

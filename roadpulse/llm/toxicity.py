@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.sizing import materialize
 from roadpulse.llm.common import free_name
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -38,11 +39,11 @@ class SeverityModel:
     def chances(self, text: str | None) -> np.ndarray:
         """P(grade > k) for k = 0, 1..."""
         found = Counter(w for w in words_of(text) if w in self.weights)
-        total = sum(self.weights[w] * np.log1p(n) for w, n in found.items())
+        total = sum(self.weights[w] * (1 + np.log(n)) for w, n in found.items())
         return _sigmoid(total - self.thresholds)
 
 
-def labelled_words(docs: DataFrame, labels: DataFrame, most_rows: int) -> pd.DataFrame:
+def labelled_words(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
     """Word counts ``doc_id, toxic, word, n`` of about ``most_rows`` labelled documents at most, chosen by a hash of the id."""
     labelled = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     share = min(1.0, most_rows / max(1, labelled.count()))
@@ -57,43 +58,32 @@ def labelled_words(docs: DataFrame, labels: DataFrame, most_rows: int) -> pd.Dat
             pairs = batch[["doc_id", "toxic"]].assign(pair=found).explode("pair")
             yield pairs[["doc_id", "toxic"]].assign(word=pairs["pair"].str[0], n=pairs["pair"].str[1].astype(int))
 
-    return rows.select("doc_id", "toxic", "text").mapInPandas(counted, "doc_id long, toxic int, word string, n int").toPandas()
+    return rows.select("doc_id", "toxic", "text").mapInPandas(counted, "doc_id long, toxic int, word string, n int")
 
 
-def graded(words: pd.DataFrame, grades: int = 3) -> pd.Series:
-    """Severity by document where labels only say toxic or not.
+def graded(toxic: pd.Series, uses: pd.Series, grades: int = 3) -> pd.Series:
+    """Severity by document where labels only say toxic (1) or not (0).
 
     A harmless document has grade 0. Toxic ones are ranked by how often they use words that hardly occur in harmless
-    documents, and split evenly into grades 1 to ``grades``.
+    documents, ``uses``, and split evenly into grades 1 to ``grades``.
     """
-    toxic = words.groupby("doc_id")["toxic"].first()
-    seen = words.groupby(["word", "toxic"]).size().unstack(fill_value=0).reindex(columns=[0, 1], fill_value=0)
-    typical = seen.index[(seen[1] >= 3) & (seen[1] > 9 * seen[0])]
-    uses = words[words["word"].isin(typical)].groupby("doc_id")["n"].sum().reindex(toxic.index, fill_value=0)
     rank = uses[toxic == 1].rank(method="average", pct=True)
     return np.ceil(rank * grades).astype(int).reindex(toxic.index, fill_value=0)
 
 
-def fit(words: pd.DataFrame, grade: pd.Series, vocabulary: int = 2_000, steps: int = 400, penalty: float = 1e-3) -> SeverityModel:
-    """Fit weights and thresholds to ``doc_id, word, n`` and the grade of each document.
+def fit(words: pd.DataFrame, grade: pd.Series, steps: int = 1_000, penalty: float = 1e-5) -> SeverityModel:
+    """Fit weights and thresholds to the words of documents, ``doc_id, word, n``, and each document's grade.
 
-    The ``vocabulary`` words whose presence says most about harmless or not get a weight. Without documents, or with
-    one grade only, nothing can be told apart and every text scores that grade.
+    Without documents, or with one grade only, nothing can be told apart and every text scores that grade.
     """
     levels = int(grade.max()) if len(grade) else 0
-    if levels == 0 or grade.nunique() < 2:
+    if grade.nunique() < 2:
         return SeverityModel({}, np.full(max(levels, 1), -30.0 if levels else 30.0))
-    bad = (grade > 0).mean()
-    words = words.assign(bad=words["doc_id"].map(grade) > 0)
-    seen = words.groupby("word")["bad"].agg(["size", "sum"])
-    surprise = (seen["sum"] - seen["size"] * bad).abs() / np.sqrt(seen["size"] * bad * (1 - bad))
-    chosen = surprise[seen["size"] >= 3].nlargest(vocabulary).index
-    used = words[words["word"].isin(chosen)]
-    row = grade.index.get_indexer(used["doc_id"])
-    column = chosen.get_indexer(used["word"])
-    value = np.log1p(used["n"].to_numpy(float))
-    weights, thresholds = _ascend(row, column, value, grade.to_numpy(), len(chosen), levels, steps, penalty)
-    return SeverityModel(dict(zip(chosen, weights.tolist())), thresholds)
+    row = grade.index.get_indexer(words["doc_id"])
+    column, names = pd.factorize(words["word"])
+    value = 1 + np.log(words["n"].to_numpy(float))
+    weights, thresholds = _ascend(row, column, value, grade.to_numpy(), len(names), levels, steps, penalty)
+    return SeverityModel(dict(zip(names, weights.tolist())), thresholds)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -128,14 +118,28 @@ def _ascend(row, column, value, grade, width, levels, steps, penalty):
         )
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.999 * spread + 0.001 * gradient**2
-        parts = parts + 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
+        parts = parts + 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
     return parts[:width], parts[width] + np.append(0, np.cumsum(np.exp(parts[width + 1 :])))
 
 
-def severity_model(docs: DataFrame, labels: DataFrame, most_rows: int = 4_000) -> SeverityModel:
-    """Fit on about ``most_rows`` labelled documents at most."""
-    words = labelled_words(docs, labels, most_rows)
-    return fit(words, graded(words))
+def severity_model(docs: DataFrame, labels: DataFrame, most_rows: int = 4_000, vocabulary: int = 2_000) -> SeverityModel:
+    """Fit on about ``most_rows`` documents of ``labels`` (``doc_id, toxic``) at most.
+
+    The ``vocabulary`` words whose presence says most about toxic or not get a weight; only their counts leave the executors.
+    """
+    words = materialize(labelled_words(docs, labels, most_rows))
+    share = words.select("doc_id", "toxic").distinct().agg(F.avg("toxic")).first()[0] or 0.0
+    seen = words.groupBy("word").agg(F.count(F.lit(1)).alias("docs"), F.sum("toxic").alias("bad")).where("docs >= 3")
+    typical = (F.col("bad") >= 3) & (F.col("bad") > 9 * (F.col("docs") - F.col("bad")))
+    surprise = F.abs(F.col("bad") - F.col("docs") * share) / F.sqrt("docs")
+    telling = seen.select("word", typical.alias("typical"), surprise.alias("surprise"))
+    telling = materialize(telling.orderBy(F.desc("surprise"), "word").limit(vocabulary))
+    # The vocabulary's bound is the broadcast's bound.
+    marked = materialize(words.join(F.broadcast(telling), "word", "left"))
+    uses = F.coalesce(F.sum(F.when(F.col("typical"), F.col("n"))), F.lit(0)).alias("uses")
+    rows = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"), uses).orderBy("doc_id").toPandas().set_index("doc_id")
+    chosen = marked.where(F.col("surprise").isNotNull()).select("doc_id", "word", "n").orderBy("doc_id", "word").toPandas()
+    return fit(chosen, graded(rows["toxic"], rows["uses"]))
 
 
 def severity(text: Column, model: SeverityModel) -> Column:
