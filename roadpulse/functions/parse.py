@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd HH:mm:ss with a space or 'T' between date and time and an optional fraction.
-FEED_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+FEED_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 # A plain decimal number: optional sign, digits with an optional fraction, no exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 # Request bounds: yyyy-M-d HH:mm:ss, month and day with or without a leading zero.
-REQUEST_BOUND_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{2}:\d{2}:\d{2}$"
+REQUEST_BOUND_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{2}:\d{2}:\d{2}\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.quantiles import exact_median
+from roadpulse.schemas import EVENT_COLUMNS
 
 
 def minutes_between(start: str, end: str) -> Column:
@@ -140,3 +141,49 @@ def segment_events_per_mile(loaded: DataFrame, road_segments: DataFrame) -> Data
         F.col("events") / F.col("miles")
     )
     return joined.select("tmc", "miles", "events", per_mile.alias("events_per_mile"))
+
+
+def load_change_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Events that are new in ``after`` or differ from ``before``: ``event_id, change, changed_columns, reopened``.
+
+    Values compare exactly, NULL being equal to NULL only. An added event lists its columns that are not NULL.
+    """
+    columns = [c for c in EVENT_COLUMNS if c != "event_id"]
+    old = before.select("event_id", F.struct(*columns).alias("old"))
+    both = after.select("event_id", F.struct(*columns).alias("new")).join(old, "event_id", "left")
+    differing = F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in columns])
+    added = F.col("old").isNull()
+    report = both.select(
+        "event_id",
+        F.when(added, "added").otherwise("changed").alias("change"),
+        F.array_compact(differing).alias("changed_columns"),
+        (F.col("old.close_time").isNotNull() & F.col("new.close_time").isNull()).alias("reopened"),
+    )
+    return report.where((F.col("change") == "added") | (F.size("changed_columns") > 0))
+
+
+def segment_disruption_hours(loaded: DataFrame, until: str) -> DataFrame:
+    """Hours per segment and month in which some event was open, overlaps counted once, and how many events were.
+
+    An event without a close time, or with a later one, counts as open to ``until``. Each event is cut at month ends, so a
+    window never holds more than one segment's events of one month.
+    """
+    end = F.least(F.coalesce("close_time", F.lit(until).cast("timestamp_ntz")), F.lit(until).cast("timestamp_ntz"))
+    spans = loaded.where(F.col("tmc").isNotNull()).select("tmc", F.col("creation").alias("from"), end.alias("to"))
+    first = F.date_trunc("month", "from").cast("timestamp_ntz")
+    months = F.explode(F.sequence(first, F.date_trunc("month", "to").cast("timestamp_ntz"), F.expr("interval 1 month")))
+    cut = spans.where(F.col("to") > F.col("from")).select("*", months.alias("month"))
+    cut = cut.select(
+        "tmc",
+        "month",
+        F.greatest("from", "month").alias("from"),
+        F.least(F.col("to"), F.col("month") + F.expr("interval 1 month")).alias("to"),
+    ).where(F.col("to") > F.col("from"))
+    earlier = Window.partitionBy("tmc", "month").orderBy("from", "to").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.greatest(F.col("from"), F.coalesce(F.max("to").over(earlier), F.col("from")))
+    micros = F.greatest(F.timestamp_diff("MICROSECOND", fresh, F.col("to")), F.lit(0))
+    return (
+        cut.select("tmc", "month", micros.alias("open"))
+        .groupBy("tmc", F.year("month").alias("year"), F.month("month").alias("month"))
+        .agg((F.sum("open") / 3.6e9).alias("hours"), F.count(F.lit(1)).alias("events"))
+    )

@@ -31,7 +31,6 @@ from roadpulse.functions.sizing import (
     DEFAULT_BROADCAST_ROWS,
     is_small,
     materialize,
-    materialize_at,
 )
 
 DEFAULT_CELL_DEG = 0.01
@@ -82,41 +81,22 @@ def _explode_cells(df: DataFrame, box: str, cell_deg: float) -> DataFrame:
     return df.withColumn("_cx", F.explode(xs)).withColumn("_cy", F.explode(ys))
 
 
-_PREPARED: dict[tuple, tuple[str, bool]] = {}
-
-
 def prepare_segments(road_segments: DataFrame, params: MatchParams = MatchParams()) -> tuple[DataFrame, bool]:
-    """Segment cells ready to join: code, padded box and ordered edges per covered cell.
+    """Segment cells ready to join: code, padded box and ordered edges per covered cell, and whether they are broadcast.
 
-    The result is written to the checkpoint folder, so its size is known before deciding to
-    broadcast it. The road network is static, so when it is read from files the prepared cells
-    are reused by every later match in the same application with the same parameters.
+    The result is written to the checkpoint folder, so its size is known before deciding to broadcast it. A caller that
+    matches several times against one network passes the cells on as ``segment_cells``.
     """
-    spark = road_segments.sparkSession
-    files = tuple(sorted(road_segments.inputFiles()))
-    key = (spark.sparkContext.applicationId, files, params) if files else None
-    if key is None or key not in _PREPARED:
-        _, path, small = _prepare_segments(road_segments, params)
-        if key is None:
-            cells = spark.read.parquet(path)
-            return (F.broadcast(cells) if small else cells), small
-        _PREPARED[key] = (path, small)
-    path, small = _PREPARED[key]
-    cells = spark.read.parquet(path)
-    return (F.broadcast(cells) if small else cells), small
-
-
-def _prepare_segments(road_segments: DataFrame, params: MatchParams) -> tuple[DataFrame, str, bool]:
     segs = segment_geometries(road_segments).select(
         F.col("tmc"),
         parts_box("parts", params.radius_m).alias("s_box"),
         edges("parts").alias("s_edges"),
     )
-    cells = _explode_cells(segs, "s_box", params.cell_deg)
+    cells = materialize(_explode_cells(segs, "s_box", params.cell_deg))
     # A cell row holds the code, two boxes' worth of doubles and 40 bytes per edge.
     row_bytes = F.lit(96) + F.length("tmc") + F.lit(40) * F.size("s_edges")
-    saved, path = materialize_at(cells)
-    return saved, path, is_small(saved, params.broadcast_rows, params.broadcast_bytes, row_bytes)
+    small = is_small(cells, params.broadcast_rows, params.broadcast_bytes, row_bytes)
+    return (F.broadcast(cells) if small else cells), small
 
 
 def event_cells(events: DataFrame, params: MatchParams = MatchParams()) -> DataFrame:

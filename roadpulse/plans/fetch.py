@@ -3,10 +3,17 @@ and every window is fetched by its own task through the partitioned data source.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions.sizing import materialize
 from roadpulse.operators import watermark, windows
+from roadpulse.plans import tables
+from roadpulse.plans.load import LoadResult, load_and_match
+from roadpulse.session import new_work_dir
+from roadpulse.sources.envelopes import FIELDS, parsed_responses
 from roadpulse.sources.event_search import scan_windows
 
 WINDOW_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -40,3 +47,84 @@ def history_api_scan(spark: SparkSession, fetch_ranges: DataFrame, **options: st
 def live_api_scan(spark: SparkSession, fetch_ranges: DataFrame, stored: DataFrame, **options: str) -> DataFrame:
     """Live events of every load request's whole range, restricted to one organisation and state."""
     return scan_windows(spark, "live", _window_list(live_request_windows(fetch_ranges, stored)), **options)
+
+
+@dataclass
+class FetchReport:
+    """What became of the requests of one incremental run."""
+
+    invalid: DataFrame
+    """Requests without usable bounds: ``range_id, start_text, end_text``."""
+    failed: DataFrame
+    """Requests whose call failed or was never answered: ``range_id, status, reason``."""
+    fetched: DataFrame
+    """Records fetched for each answered request, before deduplication: ``range_id, records``."""
+
+
+def latest_answers(recordings: DataFrame, endpoint: str) -> DataFrame:
+    """The newest recorded answer of each pair of bounds."""
+    calls = recordings.where(F.col("endpoint") == endpoint)
+    newest = calls.groupBy("window_start", "window_end").agg(
+        F.max(F.struct("received_at", "recording_id")).alias("_newest")
+    )
+    ids = newest.select(F.col("_newest.recording_id").alias("recording_id"))
+    return calls.join(ids, "recording_id", "left_semi")
+
+
+def fetch_load_match(
+    fetch_ranges: DataFrame,
+    recordings: DataFrame,
+    stored: DataFrame,
+    taxonomy: DataFrame,
+    road_segments: DataFrame,
+    table_root: str,
+) -> tuple[LoadResult, FetchReport]:
+    """One incremental run: resolve the load requests, take their answers, load them and match.
+
+    A request without a start resumes from the newest stored event; one whose start, so resolved, lies after its end is
+    invalid. Every answered request is a delivered run, in order of ``requested_at`` and ``range_id``. The reports are written beside
+    the new table version.
+    """
+    bounds = watermark.load_request_bounds(fetch_ranges, stored).select("range_id", "valid")
+    requests = fetch_ranges.join(bounds, "range_id")
+    windows_ = live_request_windows(fetch_ranges, stored).join(fetch_ranges.select("range_id", "requested_at"), "range_id")
+    answered = windows_.join(latest_answers(recordings, "live"), ["window_start", "window_end"], "left")
+    parsed = materialize(
+        parsed_responses(answered.withColumn("endpoint", F.lit("live"))).withColumn(
+            "reason", F.when(F.col("recording_id").isNull(), F.lit("no answer")).otherwise(F.col("reason"))
+        )
+    )
+    good = parsed.where(F.col("reason").isNull())
+    elements = good.select("range_id", "requested_at", F.explode("_elements").alias("e"))
+    records = elements.select(
+        *[F.col(f"e.{f}").alias(f) for f in FIELDS],
+        F.col("range_id").alias("batch_id"),
+        F.col("requested_at").alias("fetched_at"),
+    )
+    result = load_and_match(records, stored, taxonomy, road_segments, table_root)
+
+    reports = {
+        "invalid": requests.where(~F.col("valid")).select("range_id", "start_text", "end_text"),
+        "failed": parsed.where(F.col("reason").isNotNull()).select("range_id", "status", "reason"),
+        "fetched": good.select("range_id", F.col("elements").alias("records")),
+    }
+    spark = stored.sparkSession
+    written = {}
+    for name, report in reports.items():
+        path = f"{result.table_root}/_requests/version={result.version:08d}/{name}"
+        report.write.parquet(path)
+        written[name] = spark.read.parquet(path)
+    return result, FetchReport(**written)
+
+
+def fetch_load_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the recorded answers to every load request of ``data_dir`` into its stored table, then match."""
+    result, _ = fetch_load_match(
+        tables.fetch_ranges(spark, data_dir),
+        tables.service_recordings(spark, data_dir),
+        tables.stored_events(spark, data_dir),
+        tables.event_types(spark, data_dir),
+        tables.road_segments(spark, data_dir),
+        new_work_dir(spark, "events"),
+    )
+    return result.table

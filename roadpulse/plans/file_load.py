@@ -33,7 +33,7 @@ def read_saved_responses(spark: SparkSession, path: str) -> DataFrame:
 
 def rejected_files(responses: DataFrame) -> DataFrame:
     """Saved live responses that cannot be loaded, with the reason."""
-    return parsed_responses(responses).where(F.col("reason").isNotNull()).select("response_id", "reason")
+    return parsed_responses(responses).where(F.col("_elements").isNull()).select("response_id", "reason")
 
 
 def file_records(responses: DataFrame) -> DataFrame:

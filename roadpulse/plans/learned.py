@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators import hotspots, models
 from roadpulse.plans import tables
-from roadpulse.plans.load import loaded_table
+from roadpulse.plans.load import load_and_match_job
 
 
 def clearance_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.clearance_time_model(loaded_table(spark, data_dir))
+    return models.clearance_time_model(load_and_match_job(spark, data_dir))
 
 
 def unknown_type_category_model(spark: SparkSession, data_dir: str) -> DataFrame:

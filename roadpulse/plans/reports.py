@@ -6,46 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators import reports
 from roadpulse.plans import tables
-from roadpulse.plans.load import loaded_table
+from roadpulse.plans.load import load_and_match_job
 
 OPEN_AT = "2018-06-30 23:59:59"
+DISRUPTION_UNTIL = "2019-01-01 00:00:00"
 
 
 def segment_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.segment_event_counts(loaded_table(spark, data_dir))
+    return reports.segment_event_counts(load_and_match_job(spark, data_dir))
 
 
 def monthly_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_category_counts(loaded_table(spark, data_dir))
+    return reports.monthly_category_counts(load_and_match_job(spark, data_dir))
 
 
 def facility_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.facility_event_counts(loaded_table(spark, data_dir))
+    return reports.facility_event_counts(load_and_match_job(spark, data_dir))
 
 
 def county_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.county_category_counts(loaded_table(spark, data_dir))
+    return reports.county_category_counts(load_and_match_job(spark, data_dir))
 
 
 def top_accident_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_accident_segments(loaded_table(spark, data_dir))
+    return reports.top_accident_segments(load_and_match_job(spark, data_dir))
 
 
 def clearance_time_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.clearance_time_by_category(loaded_table(spark, data_dir))
+    return reports.clearance_time_by_category(load_and_match_job(spark, data_dir))
 
 
 def approx_clearance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_clearance_quantiles(loaded_table(spark, data_dir))
+    return reports.approx_clearance_quantiles(load_and_match_job(spark, data_dir))
 
 
 def open_events_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.open_events_as_of(loaded_table(spark, data_dir), OPEN_AT)
+    return reports.open_events_as_of(load_and_match_job(spark, data_dir), OPEN_AT)
 
 
 def hourly_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hourly_weekday_profile(loaded_table(spark, data_dir))
+    return reports.hourly_weekday_profile(load_and_match_job(spark, data_dir))
 
 
 def segment_events_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.segment_events_per_mile(loaded_table(spark, data_dir), tables.road_segments(spark, data_dir))
+    return reports.segment_events_per_mile(load_and_match_job(spark, data_dir), tables.road_segments(spark, data_dir))
+
+
+def load_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which events the load added or altered, and in which columns."""
+    return reports.load_change_report(tables.stored_events(spark, data_dir), load_and_match_job(spark, data_dir))
+
+
+def segment_disruption_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per road segment and month with at least one open event, up to the end of 2018."""
+    return reports.segment_disruption_hours(load_and_match_job(spark, data_dir), DISRUPTION_UNTIL)

@@ -1,7 +1,7 @@
 -- Saved live responses merged into the stored table with categories from stored history, no matching.
 WITH resp AS (
   SELECT response_id, received_at AS received_at, body FROM api_responses
-  WHERE endpoint = 'live' AND status = 200 AND body IS NOT NULL AND json_valid(body)
+  WHERE endpoint = 'live' AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND json_type(json_extract(body, '$.list')) = 'ARRAY'
 ),
 elems AS (SELECT response_id, received_at, unnest(json_extract(body, '$.list[*]')) AS e FROM resp),

@@ -12,22 +12,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    A small table stored as one large row group is read by one task, which would then do all the
-    per-record parsing alone. A large table already has many splits and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "raw_events"))
+    return read_table(spark, data_dir, "raw_events")
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "stored_events"))
+    return read_table(spark, data_dir, "stored_events")
 
 
 def event_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +38,7 @@ def fetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reload_months")
+
+
+def service_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "service_recordings")

@@ -4,8 +4,8 @@ Runs land as files in one folder, in fetch order; the file stream takes one file
 micro-batch, so each micro-batch is one run. ``foreachBatch`` applies a run exactly as the
 batch job does (validate, clean, deduplicate, upsert, match) and publishes:
 
-- the event table as version ``epoch + 1`` (a version that already exists means the epoch was
-  applied before a restart, so it is skipped: replays neither lose nor repeat a run);
+- the event table as version ``epoch + 1`` (an output that already exists was written before a
+  restart and is skipped, the others are completed: replays neither lose nor repeat a run);
 - per-(segment, category) counts of the new version;
 - per-hour record counts and the run's distinct (hour, event) pairs as append-only folders per
   epoch; totals are summed and de-duplicated when read, so late records always count and no
@@ -109,8 +109,14 @@ class RunApplier:
         spark = batch.sparkSession
         store = VersionedTable(spark, self.layout.table)
         version = epoch_id + 1
-        if version in store.versions():
-            return
+        # Each output is finished on its own: a stop between two of them must not lose the later one.
+        if version not in store.versions():
+            self._write_table(spark, store, batch, epoch_id, version)
+        counts = VersionedTable(spark, self.layout.segment_counts)
+        if version not in counts.versions():
+            counts.write(segment_event_counts(store.read(version).select(*EVENT_COLUMNS)), version)
+
+    def _write_table(self, spark: SparkSession, store: VersionedTable, batch: DataFrame, epoch_id: int, version: int) -> None:
         previous = [v for v in store.versions() if v < version]
         if not previous:
             raise RuntimeError("the continuous load has no starting table version")
@@ -150,10 +156,6 @@ class RunApplier:
         )
         store.write(result, version)
 
-        counts = VersionedTable(spark, self.layout.segment_counts)
-        if version not in counts.versions():
-            counts.write(segment_event_counts(store.read(version).select(*EVENT_COLUMNS)), version)
-
     def _write_hourly(self, spark: SparkSession, batch: DataFrame, rejected: DataFrame, epoch_id: int) -> None:
         """Append this run's records per hour and its distinct (hour, event) pairs, one folder per epoch.
 
@@ -194,7 +196,9 @@ def start_event_stream(
     if store.latest() is None:
         store.write(stored.select(*EVENT_COLUMNS, F.lit(False).alias(MATCHED)), 0)
         VersionedTable(spark, layout.segment_counts).write(segment_event_counts(stored.select(*EVENT_COLUMNS)), 0)
-    source = spark.readStream.schema(RAW_EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    source = spark.readStream.schema(RAW_EVENT_SCHEMA).option("maxFilesPerTrigger", 1)
+    # By default a file over a week older than the newest one is passed over; late runs must load too.
+    source = source.option("maxFileAge", "36500d").parquet(landing_dir)
     writer = source.writeStream.foreachBatch(RunApplier(layout, taxonomy, road_segments, params)).option(
         "checkpointLocation", layout.checkpoint
     )

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import hotspots, models
 from roadpulse.plans import tables
-from roadpulse.plans.load import loaded_table
+from roadpulse.plans.load import load_and_match_job
 from tests.conftest import data_dir
 
 
 def test_clearance_model_beats_the_median(spark):
-    loaded = loaded_table(spark, data_dir("sf0.01"))
+    loaded = load_and_match_job(spark, data_dir("sf0.01"))
     examples = models.clearance_examples(loaded)
     cut = F.lit(models.CLEARANCE_SPLIT).cast("timestamp_ntz")
     test_rows = examples.where(F.col("creation") >= cut)

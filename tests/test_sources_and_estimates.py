@@ -11,7 +11,7 @@ import pytest
 
 from roadpulse.functions.geometry import decode_wkb_lines
 from roadpulse.plans import archive, feed, reports, spatial, tables
-from roadpulse.plans.load import loaded_table
+from roadpulse.plans.load import load_and_match_job
 from roadpulse.sources.envelopes import FIELDS
 from tests.conftest import data_dir
 
@@ -139,7 +139,7 @@ def test_approx_top_facilities(spark):
 
 def test_approx_clearance_quantiles_rank_error(spark):
     d = data_dir("sf0.01")
-    loaded = loaded_table(spark, d)
+    loaded = load_and_match_job(spark, d)
     rows = loaded.where("creation IS NOT NULL AND close_time IS NOT NULL AND close_time >= creation").collect()
     by_cat = {}
     for r in rows:
