@@ -51,8 +51,8 @@ def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_runs(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Archived history elements as delivered runs: one run per response, ordered by received time."""
     lines = archive.read_response_archive(spark, archive_dir, with_file=True)
-    stamp = F.regexp_extract("archive_file", r"\.(\d{8}T\d{6})\.r\d+\.ndjson\.gz$", 1)
-    received = F.to_timestamp(stamp, "yyyyMMdd'T'HHmmss").cast("timestamp_ntz")
+    stamp = F.regexp_extract("archive_file", r"\.(\d{8}T\d{6}\.\d{6})r\d+\.ndjson\.gz$", 1)
+    received = F.to_timestamp(stamp, archive.RECEIVED_FORMAT).cast("timestamp_ntz")
     recs = envelopes.line_records(lines.select("response_id", "position", "line", received.alias("received_at")))
     return recs.select(
         *envelopes.FIELDS,

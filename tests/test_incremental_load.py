@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import reports, spatial
 from roadpulse.plans import fetch, tables
+from roadpulse.plans.archive import archived_runs
 from roadpulse.plans.load import load_and_match_job
 from roadpulse.schemas import EVENT_COLUMNS
 from roadpulse.session import new_work_dir
-from roadpulse.sources.envelopes import list_envelope_scan, parse_envelope
+from roadpulse.sources.archive import write_response_archive
+from roadpulse.sources.envelopes import element_texts, list_envelope_scan, parse_envelope
 from tests.conftest import data_dir
 
 
@@ -92,3 +94,23 @@ def test_saved_lists_are_read_whatever_the_status_and_with_broken_escapes(spark)
     found = {r.response_id: (r.id, r.PrimaryMarker) for r in list_envelope_scan(df).collect()}
     assert found == {1: ("EV1", "40.7500"), 2: ("�", None)}
     assert parse_envelope(None, "list")["reason"] == "invalid_json"
+
+
+def test_archives_keep_numbers_as_written_and_the_order_within_a_second(spark):
+    # Made-up answers received within one second, the later one with the smaller id.
+    body = '{ "totalCount" : 2, "data":[{"id": "EV1", "PrimaryMarker": 0.0005,\n "pointLAT": 40.7500} , {"id":"EV2"}]}'
+    rows = [(2, dt.datetime(2018, 1, 5, 7, 0, 0, 100), body), (1, dt.datetime(2018, 1, 5, 7, 0, 0, 200), body)]
+    df = spark.createDataFrame(rows, "response_id long, received_at timestamp_ntz, body string")
+    df = df.selectExpr("*", "'2018-01-01 00:00:00' as window_start", "'2018-01-02 00:00:00' as window_end")
+    out = new_work_dir(spark, "archive")
+    write_response_archive(df, out)
+    runs = archived_runs(spark, out).where("id = 'EV1'").orderBy("fetched_at").collect()
+    assert [(r.batch_id, r.PrimaryMarker, r.pointLAT) for r in runs] == [(2, "0.0005", "40.7500"), (1, "0.0005", "40.7500")]
+
+
+@pytest.mark.parametrize(
+    ("body", "texts"),
+    [(None, None), ("[1]", None), ('{"data": 5}', None), ('{"data": []}', []), ('{"a": {"data": [1]}, "data": [1E2, "x]", [2, 3], null]}', ["1E2", '"x]"', "[2, 3]", "null"])],
+)
+def test_elements_are_cut_out_as_written(body, texts):
+    assert element_texts(body, "data") == texts
