@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import reports
+from roadpulse.operators import reports, secondary
 from roadpulse.plans import tables
 from roadpulse.plans.load import load_and_match_job
 
@@ -60,3 +60,8 @@ def load_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_disruption_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per road segment and month with at least one open event, up to the end of 2018."""
     return reports.segment_disruption_hours(load_and_match_job(spark, data_dir), DISRUPTION_UNTIL)
+
+
+def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded accidents near an earlier event that was still open on the same road."""
+    return secondary.secondary_accidents(load_and_match_job(spark, data_dir))

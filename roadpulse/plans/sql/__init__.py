@@ -1,21 +1,27 @@
 """Reference SQL for the queries whose result plain SQL can state, one ``NAME.sql`` file each.
 
 Each file is written for DuckDB over the input tables registered as views under their own
-names. The test suite runs it beside the Spark query of the same name and compares results.
+names. Those in ``loaded/`` are reports that select from ``loaded``, the table that the
+load-and-match job publishes. The test suite runs each file beside the Spark query of the same
+name and compares results.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+_FILES = resources.files(__name__)
+
 
 def reference_sql(name: str) -> str:
     """The reference SQL text for query ``name``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    report = _FILES.joinpath("loaded", f"{name}.sql")
+    if report.is_file():
+        return f"WITH loaded AS (\n{reference_sql('load_and_match_job')}\n)\n{report.read_text()}"
+    return _FILES.joinpath(f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(
-        p.name[: -len(".sql")] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")
-    )
+    files = [*_FILES.iterdir(), *_FILES.joinpath("loaded").iterdir()]
+    return sorted(p.name[: -len(".sql")] for p in files if p.name.endswith(".sql"))
