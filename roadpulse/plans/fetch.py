@@ -13,7 +13,8 @@ from roadpulse.operators import watermark, windows
 from roadpulse.plans import tables
 from roadpulse.plans.load import LoadResult, load_and_match
 from roadpulse.session import new_work_dir
-from roadpulse.sources.envelopes import FIELDS, parsed_responses
+from roadpulse.sources import archive
+from roadpulse.sources.envelopes import FIELDS, array_elements, parsed_responses
 from roadpulse.sources.event_search import scan_windows
 
 WINDOW_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -36,15 +37,17 @@ def live_request_windows(fetch_ranges: DataFrame, stored: DataFrame) -> DataFram
 
 def _window_list(wins: DataFrame) -> list[tuple[str, str]]:
     # The request plan (a few rows per requested range) becomes the source's partition list.
+    # Requests with equal bounds get one call.
+    wins = wins.select("window_start", "window_end").distinct()
     return [(r.window_start, r.window_end) for r in wins.orderBy("window_start", "window_end").collect()]
 
 
-def history_api_scan(spark: SparkSession, fetch_ranges: DataFrame, **options: str) -> DataFrame:
+def fetch_history(spark: SparkSession, fetch_ranges: DataFrame, **options: str) -> DataFrame:
     """Historical events of every month window of the archive requests, one request per window."""
     return scan_windows(spark, "history", _window_list(history_request_windows(fetch_ranges)), **options)
 
 
-def live_api_scan(spark: SparkSession, fetch_ranges: DataFrame, stored: DataFrame, **options: str) -> DataFrame:
+def fetch_live(spark: SparkSession, fetch_ranges: DataFrame, stored: DataFrame, **options: str) -> DataFrame:
     """Live events of every load request's whole range, restricted to one organisation and state."""
     return scan_windows(spark, "live", _window_list(live_request_windows(fetch_ranges, stored)), **options)
 
@@ -87,34 +90,128 @@ def fetch_load_match(
     """
     bounds = watermark.load_request_bounds(fetch_ranges, stored).select("range_id", "valid")
     requests = fetch_ranges.join(bounds, "range_id")
-    windows_ = live_request_windows(fetch_ranges, stored).join(fetch_ranges.select("range_id", "requested_at"), "range_id")
-    answered = windows_.join(latest_answers(recordings, "live"), ["window_start", "window_end"], "left")
-    parsed = materialize(
-        parsed_responses(answered.withColumn("endpoint", F.lit("live"))).withColumn(
-            "reason", F.when(F.col("recording_id").isNull(), F.lit("no answer")).otherwise(F.col("reason"))
+    asked = live_request_windows(fetch_ranges, stored).join(fetch_ranges.select("range_id", "requested_at"), "range_id")
+    parsed = materialize(answers(asked, recordings, "live"))
+    result = load_and_match(_runs(parsed, "range_id", "requested_at"), stored, taxonomy, road_segments, table_root)
+    return result, FetchReport(
+        **_write_reports(
+            result,
+            invalid=requests.where(~F.col("valid")).select("range_id", "start_text", "end_text"),
+            failed=parsed.where(F.col("reason").isNotNull()).select("range_id", "status", "reason"),
+            fetched=parsed.where(F.col("reason").isNull()).select("range_id", F.col("elements").alias("records")),
         )
     )
-    good = parsed.where(F.col("reason").isNull())
-    elements = good.select("range_id", "requested_at", F.explode("_elements").alias("e"))
-    records = elements.select(
-        *[F.col(f"e.{f}").alias(f) for f in FIELDS],
-        F.col("range_id").alias("batch_id"),
-        F.col("requested_at").alias("fetched_at"),
-    )
-    result = load_and_match(records, stored, taxonomy, road_segments, table_root)
-
-    reports = {
-        "invalid": requests.where(~F.col("valid")).select("range_id", "start_text", "end_text"),
-        "failed": parsed.where(F.col("reason").isNotNull()).select("range_id", "status", "reason"),
-        "fetched": good.select("range_id", F.col("elements").alias("records")),
-    }
-    spark = stored.sparkSession
+
+
+def answers(asked: DataFrame, recordings: DataFrame, endpoint: str) -> DataFrame:
+    """``asked`` (one row per request, with its bounds) with the parsed newest answer; ``reason`` says why there is none."""
+    answered = asked.join(latest_answers(recordings, endpoint), ["window_start", "window_end"], "left")
+    missing = F.col("recording_id").isNull()
+    parsed = parsed_responses(answered.withColumn("endpoint", F.lit(endpoint)))
+    return parsed.withColumn("reason", F.when(missing, F.lit("no answer")).otherwise(F.col("reason")))
+
+
+def _runs(parsed: DataFrame, run: str, at: str) -> DataFrame:
+    """The records of every good answer as a delivered run, numbered by ``run`` and ordered by ``at``."""
+    elements = parsed.where(F.col("reason").isNull()).select(run, at, F.explode("_elements").alias("e"))
+    return elements.select(*[F.col(f"e.{f}").alias(f) for f in FIELDS], F.col(run).alias("batch_id"), F.col(at).alias("fetched_at"))
+
+
+def _write_reports(result: LoadResult, **reports: DataFrame) -> dict[str, DataFrame]:
+    """Write reports beside the table version they belong to, and read them back."""
     written = {}
     for name, report in reports.items():
         path = f"{result.table_root}/_requests/version={result.version:08d}/{name}"
         report.write.parquet(path)
-        written[name] = spark.read.parquet(path)
-    return result, FetchReport(**written)
+        written[name] = report.sparkSession.read.parquet(path)
+    return written
+
+
+@dataclass
+class MonthsReport:
+    """What became of the months of one reload."""
+
+    invalid: DataFrame
+    """Entries that name no month: ``entry_id, year, month``."""
+    months: DataFrame
+    """Every requested month: ``year, month, records`` fetched (null without an answer), and ``reason`` if it wasn't loaded."""
+
+
+def fetch_months_reload(
+    reload_months: DataFrame,
+    recordings: DataFrame,
+    stored: DataFrame,
+    taxonomy: DataFrame,
+    road_segments: DataFrame,
+    table_root: str,
+    run_id: int | None = None,
+) -> tuple[LoadResult, MonthsReport]:
+    """Fetch the whole months that a reload run lists (default: the run with the smallest id), load them and match.
+
+    Each month is a delivered run of its own and a later month's record of an event wins. A month without a good answer, or with a
+    bad record in it, loads nothing and doesn't keep the others from loading.
+    """
+    if run_id is None:
+        run_id = reload_months.agg(F.min("run_id")).first()[0]
+    entries = reload_months.where(F.col("run_id") == F.lit(run_id))
+    number = (F.col("year") * 100 + F.col("month")).cast("long")
+    asked = windows.backfill_windows(entries).select(
+        "year", "month", "window_start", "window_end", number.alias("number"), F.col("window_start").cast("timestamp_ntz").alias("begins")
+    )
+    parsed = materialize(answers(asked, recordings, "live"))
+    result = load_and_match(_runs(parsed, "number", "begins"), stored, taxonomy, road_segments, table_root)
+    rejected = result.runs.where(~F.col("accepted")).select(F.col("batch_id").alias("number"), F.lit("bad record").alias("rejected"))
+    months = parsed.join(rejected, "number", "left").select(
+        "year", "month", F.col("elements").cast("long").alias("records"), F.coalesce("reason", "rejected").alias("reason")
+    )
+    invalid = windows.invalid_month_entries(entries).select("entry_id", "year", "month")
+    return result, MonthsReport(**_write_reports(result, invalid=invalid, months=months))
+
+
+@dataclass
+class ArchiveReport:
+    """What became of the ranges of one archive run."""
+
+    invalid: DataFrame
+    """Ranges without usable bounds, with the reason."""
+    left_out: DataFrame
+    """The failed calls, for which their ranges were left out: ``range_id, window_no, window_start, window_end, status, reason``."""
+
+
+def fetch_archive(fetch_ranges: DataFrame, recordings: DataFrame, out_dir: str) -> ArchiveReport:
+    """Fetch every archive range month by month and archive its events, one compressed file per range, in ``out_dir``.
+
+    A range is archived only if all of its calls succeeded. The archives become visible together, by one rename.
+    """
+    spark = fetch_ranges.sparkSession
+    wanted = fetch_ranges.where(F.col("purpose") == "archive")
+    asked = materialize(history_request_windows(wanted))
+    bounds = asked.select("window_start", "window_end").distinct()
+    # A window that many ranges share is parsed once.
+    parsed = materialize(history_answers(bounds, recordings))
+    calls = asked.join(parsed, ["window_start", "window_end"])
+    failed = materialize(calls.where(F.col("reason").isNotNull()).drop("lines"))
+    good = calls.join(failed.select("range_id").distinct(), "range_id", "left_anti")
+
+    ranges = windows.parsed_ranges(wanted).select(
+        "range_id", archive.range_archive_name(F.col("_start"), F.col("_end"), F.col("requested_at")).alias("archive")
+    )
+    lines = good.select("range_id", "window_no", F.posexplode("lines").alias("position", "line")).join(ranges, "range_id")
+    archive.write_range_archives(lines, out_dir)
+    failed = failed.select("range_id", "window_no", "window_start", "window_end", "status", "reason")
+    return ArchiveReport(invalid=materialize(windows.invalid_ranges(wanted)), left_out=failed)
+
+
+def history_answers(bounds: DataFrame, recordings: DataFrame) -> DataFrame:
+    """For each pair of bounds the newest answer's ``status``, ``reason`` if it failed, and ``lines``, its elements as written."""
+    answered = bounds.join(latest_answers(recordings, "history"), ["window_start", "window_end"], "left")
+    lines = F.when(F.col("status") == 200, array_elements("body", "data"))
+    reason = (
+        F.when(F.col("recording_id").isNull(), "no answer")
+        .when(F.col("status") != 200, "status")
+        .when(F.col("lines").isNull(), "no array")
+    )
+    return answered.withColumn("lines", lines).select("window_start", "window_end", "status", reason.alias("reason"), "lines")
 
 
 def fetch_load_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +225,48 @@ def fetch_load_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
         new_work_dir(spark, "events"),
     )
     return result.table
+
+
+def _fetched_rows(asked: DataFrame, recordings: DataFrame, endpoint: str) -> DataFrame:
+    """One row per element of every good answer, with the request's columns and the sixteen feed fields."""
+    good = answers(asked, recordings, endpoint).where(F.col("reason").isNull())
+    elements = good.select(*asked.columns, F.posexplode("_elements").alias("position", "e"))
+    return elements.select(*asked.columns, "position", *[F.col(f"e.{f}").alias(f) for f in FIELDS])
+
+
+def history_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of every archive range of ``data_dir``, month by month, from the recorded answers of the history service.
+
+    A window whose newest call failed gives no rows.
+    """
+    asked = history_request_windows(tables.fetch_ranges(spark, data_dir))
+    return _fetched_rows(asked, tables.service_recordings(spark, data_dir), "history")
+
+
+def live_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of every load request of ``data_dir`` from the recorded answers of the live service.
+
+    A request whose newest call failed gives no rows.
+    """
+    asked = live_request_windows(tables.fetch_ranges(spark, data_dir), tables.stored_events(spark, data_dir))
+    return _fetched_rows(asked, tables.service_recordings(spark, data_dir), "live")
+
+
+def fetch_months_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the recorded answers for the first reload run of ``data_dir`` into its stored table, then match."""
+    result, _ = fetch_months_reload(
+        tables.reload_months(spark, data_dir),
+        tables.service_recordings(spark, data_dir),
+        tables.stored_events(spark, data_dir),
+        tables.event_types(spark, data_dir),
+        tables.road_segments(spark, data_dir),
+        new_work_dir(spark, "events"),
+    )
+    return result.table
+
+
+def fetch_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the recorded answers to every archive range of ``data_dir`` and read the archives back."""
+    out = new_work_dir(spark, "ranges")
+    fetch_archive(tables.fetch_ranges(spark, data_dir), tables.service_recordings(spark, data_dir), out)
+    return archive.read_range_archives(spark, out)
