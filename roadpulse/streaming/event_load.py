@@ -4,19 +4,20 @@ Runs land as files in one folder, in fetch order; the file stream takes one file
 micro-batch, so each micro-batch is one run. ``foreachBatch`` applies a run exactly as the
 batch job does (validate, clean, deduplicate, upsert, match) and publishes:
 
-- the event table as version ``epoch + 1`` (an output that already exists was written before a
-  restart and is skipped, the others are completed: replays neither lose nor repeat a run);
-- per-(segment, category) counts of the new version;
+- the rows that the run changed, as one small folder per run beside the last whole table. Reading the table lays the changes
+  over it; every ``compact_every`` runs they are merged into a new whole table;
+- per-(segment, category) counts, brought forward from the previous ones by the changed rows;
 - per-hour record counts and the run's distinct (hour, event) pairs as append-only folders per
   epoch; totals are summed and de-duplicated when read, so late records always count and no
   epoch re-reads earlier ones.
 
-Nothing uses an event-time watermark: late corrections are applied, never dropped.
+An output that already exists was written before a restart and is skipped, the others are completed: replays neither lose
+nor repeat a run. Nothing uses an event-time watermark: late corrections are applied, never dropped.
 
 Road codes the stream assigns itself are flagged (``_matched``, never exposed). When a later run
 revises such an event, the code is cleared and the event matched again from its new state, so
 after all runs the table equals one batch load of every run, which matches once on final rows.
-Codes present in the starting table are never touched.
+Other codes of the starting table are never touched.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ from roadpulse.sources.versions import VersionedTable
 
 # Hidden flag column of the stream's table: the road code was assigned by the stream itself.
 MATCHED = "_matched"
+# Hidden columns of a changed row: the code and category that it was counted under before.
+WAS_TMC, WAS_CATEGORY = "_was_tmc", "_was_category"
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,10 @@ class StreamLayout:
     def table(self) -> str:
         return f"{self.root}/table"
 
+    @property
+    def changes(self) -> str:
+        return f"{self.root}/changes"
+
     @property
     def segment_counts(self) -> str:
         return f"{self.root}/segment_counts"
@@ -78,6 +85,47 @@ def _epoch_dir(base: str, epoch: int) -> str:
     return f"{base}/epoch={epoch:08d}"
 
 
+class EventTable:
+    """The stream's event table: whole versions now and then, and the rows changed by each run since."""
+
+    def __init__(self, spark: SparkSession, layout: StreamLayout):
+        self.spark = spark
+        self.layout = layout
+        self.whole = VersionedTable(spark, layout.table)
+
+    def changes_path(self, version: int) -> str:
+        return f"{self.layout.changes}/version={version:08d}"
+
+    def latest(self) -> int | None:
+        """The newest version, be it whole or changes."""
+        changed = [int(d.split("=")[1]) for d in fs.list_dirs(self.spark, self.layout.changes) if d.startswith("version=")]
+        return max([*changed, *self.whole.versions()], default=None)
+
+    def write_whole(self, rows: DataFrame, version: int) -> None:
+        """Write all rows in order of their ids, so that a run's keys rule out most row groups."""
+        self.whole.write(rows.repartitionByRange("event_id").sortWithinPartitions("event_id"), version)
+
+    def read(self, version: int, keys: DataFrame | None = None) -> DataFrame:
+        """All rows as of ``version``, or those with one of ``keys`` (``event_id``)."""
+        start = max(v for v in self.whole.versions() if v <= version)
+        rows = self._only(self.whole.read(start), keys)
+        since = range(start + 1, version + 1)
+        if not since:
+            return rows
+        changed = self._only(self.spark.read.parquet(*[self.changes_path(v) for v in since]), keys)
+        newest = changed.groupBy("event_id").agg(F.max("_version").alias("_version"))
+        changed = changed.join(newest, ["event_id", "_version"]).select(*rows.columns)
+        return rows.join(newest, "event_id", "left_anti").unionByName(changed)
+
+    @staticmethod
+    def _only(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+        if keys is None:
+            return rows
+        ends = keys.agg(F.min("event_id").alias("low"), F.max("event_id").alias("high")).first()
+        within = rows.where(F.col("event_id").between(F.lit(ends["low"]), F.lit(ends["high"])))
+        return within.join(F.broadcast(keys) if is_small(keys) else keys, "event_id", "left_semi")
+
+
 class RunApplier:
     """Applies one micro-batch (one fetch run) to the published tables."""
 
@@ -87,11 +135,13 @@ class RunApplier:
         taxonomy: DataFrame,
         road_segments: DataFrame,
         params: MatchParams = MatchParams(),
+        compact_every: int = 50,
     ):
         self.layout = layout
         self.taxonomy = taxonomy
         self.road_segments = road_segments
         self.params = params
+        self.compact_every = compact_every
         self._segment_cells = None
         self._taxonomy_lookup = None
 
@@ -105,23 +155,38 @@ class RunApplier:
             self._segment_cells, _ = prepare_segments(self.road_segments, self.params)
         return self._segment_cells
 
+    def start(self, stored: DataFrame) -> None:
+        """Publish the starting table, its closed events matched, and its counts as version 0."""
+        table = EventTable(stored.sparkSession, self.layout)
+        if table.latest() is None:
+            table.write_whole(self._matched(stored.select(*EVENT_COLUMNS, F.lit(False).alias(MATCHED))), 0)
+        counts = VersionedTable(stored.sparkSession, self.layout.segment_counts)
+        if counts.latest() is None:
+            counts.write(segment_event_counts(table.read(0)), 0)
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        store = VersionedTable(spark, self.layout.table)
+        table = EventTable(spark, self.layout)
         version = epoch_id + 1
         # Each output is finished on its own: a stop between two of them must not lose the later one.
-        if version not in store.versions():
-            self._write_table(spark, store, batch, epoch_id, version)
+        if not fs.exists(spark, table.changes_path(version)):
+            self._write_changes(table, batch, epoch_id, version)
         counts = VersionedTable(spark, self.layout.segment_counts)
         if version not in counts.versions():
-            counts.write(segment_event_counts(store.read(version).select(*EVENT_COLUMNS)), version)
-
-    def _write_table(self, spark: SparkSession, store: VersionedTable, batch: DataFrame, epoch_id: int, version: int) -> None:
-        previous = [v for v in store.versions() if v < version]
-        if not previous:
-            raise RuntimeError("the continuous load has no starting table version")
-        prev = store.read(previous[-1])
-
+            counts.write(_counts_after(counts.read(version - 1), spark.read.parquet(table.changes_path(version))), version)
+        if version % self.compact_every == 0 and version not in table.whole.versions():
+            table.write_whole(table.read(version), version)
+
+    def _matched(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a code, flagged as the stream's own, for closed events that have none."""
+        todo = rows.where(F.col("close_time").isNotNull() & F.col("tmc").isNull() & F.col("point_geom").isNotNull())
+        matches = nearest_segment_join(todo, self.road_segments, self.params, self.segment_cells())
+        found = matches.select("event_id", F.col("tmc").alias("_found"))
+        changed = {"tmc": F.coalesce("tmc", "_found"), MATCHED: F.coalesce(MATCHED, F.lit(False)) | F.col("_found").isNotNull()}
+        return rows.join(found, "event_id", "left").select(*[changed.get(c, F.col(c)).alias(c) for c in rows.columns])
+
+    def _write_changes(self, table: EventTable, batch: DataFrame, epoch_id: int, version: int) -> None:
+        spark = table.spark
         runs = materialize(batch_validation(batch))
         rejected = runs.where(~F.col("accepted")).select("batch_id")
         quarantine_dir = _epoch_dir(self.layout.quarantine, epoch_id)
@@ -134,27 +199,16 @@ class RunApplier:
         self._write_hourly(spark, batch, rejected_side, epoch_id)
 
         deduped = materialize(dedup_events(cleaned, ("fetched_at", "batch_id")))
-        keys = deduped.select("event_id", F.lit(True).alias("_touched"))
-        touched = F.broadcast(keys) if is_small(keys) else keys
-        revised = F.coalesce(F.col("_touched"), F.lit(False)) & F.col(MATCHED)
-        base = prev.join(touched, "event_id", "left").select(
-            *[F.when(revised, F.lit(None).cast("string")).otherwise(F.col("tmc")).alias("tmc") if c == "tmc" else F.col(c)
-              for c in EVENT_COLUMNS],
-            (F.col(MATCHED) & ~revised).alias(MATCHED),
-        )
-        merged = materialize(upsert_events(base, deduped.select(*LOADED_COLUMNS), carry=(MATCHED,)))
-        todo = merged.where(
-            F.col("close_time").isNotNull() & F.col("tmc").isNull() & F.col("point_geom").isNotNull()
-        )
-        matches = nearest_segment_join(todo, self.road_segments, self.params, self.segment_cells()).select(
-            "event_id", F.col("tmc").alias("_m_tmc")
+        before = table.read(version - 1, deduped.select("event_id"))
+        before = before.select(
+            *[F.when(~F.col(MATCHED), F.col("tmc")).alias("tmc") if c == "tmc" else F.col(c) for c in EVENT_COLUMNS],
+            F.lit(False).alias(MATCHED),
+            F.col("tmc").alias(WAS_TMC),
+            F.col("event_category").alias(WAS_CATEGORY),
         )
-        joined = merged.join(matches, "event_id", "left")
-        result = joined.select(
-            *[F.coalesce("tmc", "_m_tmc").alias("tmc") if c == "tmc" else F.col(c) for c in EVENT_COLUMNS],
-            (F.coalesce(F.col(MATCHED), F.lit(False)) | F.col("_m_tmc").isNotNull()).alias(MATCHED),
-        )
-        store.write(result, version)
+        merged = materialize(upsert_events(before, deduped.select(*LOADED_COLUMNS), carry=(MATCHED, WAS_TMC, WAS_CATEGORY)))
+        changes = self._matched(merged).withColumn("_version", F.lit(version))
+        fs.publish(spark, table.changes_path(version), changes.write.parquet)
 
     def _write_hourly(self, spark: SparkSession, batch: DataFrame, rejected: DataFrame, epoch_id: int) -> None:
         """Append this run's records per hour and its distinct (hour, event) pairs, one folder per epoch.
@@ -176,6 +230,15 @@ class RunApplier:
             fs.publish(spark, hourly_dir, records.write.parquet)
 
 
+def _counts_after(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Counts per segment and category, moved on by the rows that a run changed."""
+    now = F.struct("tmc", "event_category", F.lit(1).cast("long").alias("events"))
+    was = F.struct(F.col(WAS_TMC).alias("tmc"), F.col(WAS_CATEGORY).alias("event_category"), F.lit(-1).cast("long").alias("events"))
+    moved = changes.select(F.explode(F.array(now, was)).alias("m")).select("m.*").where(F.col("tmc").isNotNull())
+    totals = counts.unionByName(moved).groupBy("tmc", "event_category").agg(F.sum("events").alias("events"))
+    return totals.where(F.col("events") > 0)
+
+
 def start_event_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -185,6 +248,7 @@ def start_event_stream(
     root: str,
     params: MatchParams = MatchParams(),
     available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Start the continuous load of runs landing in ``landing_dir`` into the tables under ``root``.
 
@@ -192,14 +256,12 @@ def start_event_stream(
     stream checkpoint.
     """
     layout = StreamLayout(root.rstrip("/"))
-    store = VersionedTable(spark, layout.table)
-    if store.latest() is None:
-        store.write(stored.select(*EVENT_COLUMNS, F.lit(False).alias(MATCHED)), 0)
-        VersionedTable(spark, layout.segment_counts).write(segment_event_counts(stored.select(*EVENT_COLUMNS)), 0)
+    applier = RunApplier(layout, taxonomy, road_segments, params, compact_every)
+    applier.start(stored)
     source = spark.readStream.schema(RAW_EVENT_SCHEMA).option("maxFilesPerTrigger", 1)
     # By default a file over a week older than the newest one is passed over; late runs must load too.
     source = source.option("maxFileAge", "36500d").parquet(landing_dir)
-    writer = source.writeStream.foreachBatch(RunApplier(layout, taxonomy, road_segments, params)).option(
+    writer = source.writeStream.foreachBatch(applier).option(
         "checkpointLocation", layout.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -207,7 +269,8 @@ def start_event_stream(
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedTable(spark, StreamLayout(root.rstrip("/")).table).read().select(*EVENT_COLUMNS)
+    table = EventTable(spark, StreamLayout(root.rstrip("/")))
+    return table.read(table.latest()).select(*EVENT_COLUMNS)
 
 
 def current_segment_counts(spark: SparkSession, root: str) -> DataFrame:
