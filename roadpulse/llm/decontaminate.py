@@ -1,19 +1,17 @@
 """Benchmark items inside training documents.
 
-Every window of a document that is as long as some benchmark item gets a SimHash fingerprint of its word
-shingles. The items' fingerprints are indexed by blocks of bits: two fingerprints within a distance of r bits
-differ by at most r / m in one of m blocks, so looking up each block and its close variants finds every item within
-the distance. What is found is then verified by the exact weighted similarity of the shingles. A shingle weighs the
-more, the fewer items it stands in; a window without any shingle of an item can't be similar and isn't
-fingerprinted.
+Every window of a document that is as long as some benchmark item is compared with it by the exact weighted similarity of
+their word shingles. A shingle weighs the more, the fewer items it stands in. An index from shingles to items tells which
+items a document shares any with, and running sums of the shared weight bound the similarity of all windows at once, so
+only windows that can reach the threshold are compared shingle by shingle and none that does is missed.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from math import fsum
 
 import numpy as np
 import pandas as pd
@@ -23,8 +21,8 @@ from xxhash import xxh64_intdigest
 
 from roadpulse.llm.common import free_name
 
-BLOCKS = 4
-BLOCK_BITS = 16
+ROUNDING = 1e-9
+"""By how much a bound may fall short of the similarity through rounding."""
 # Letters in lower case, ASCII punctuation and white space as a space; bytes of other letters stay.
 _PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -43,93 +41,92 @@ def shingle_hashes(text: str | None, size: int) -> np.ndarray:
     return mixed
 
 
-def window_fingerprints(hashes: np.ndarray, width: int, starts: np.ndarray) -> np.ndarray:
-    """SimHash of ``width`` shingles from each of ``starts``."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
-    ones = sums[starts + width] - sums[starts]
-    return np.packbits(ones * 2 > width, axis=1, bitorder="little").view(np.uint64).ravel()
-
-
 @dataclass
 class BenchmarkIndex:
     """The items of a benchmark, ready to be looked up in texts."""
 
     items: list[tuple[int, np.ndarray]]
     shingle_words: int
-    distance: int
     least: float
 
     def __post_init__(self) -> None:
-        seen = Counter(h for _, hashes in self.items for h in set(hashes.tolist()))
-        self.weight = {h: float(np.log1p(len(self.items) / n)) for h, n in seen.items()}
-        self.other = float(np.log1p(len(self.items)))
-        self.known = np.sort(np.fromiter(seen, np.uint64, len(seen)))
-        self.by_width: dict[int, list[int]] = defaultdict(list)
-        for place, (_, hashes) in enumerate(self.items):
-            self.by_width[len(hashes)].append(place)
-        self.prints = np.array([window_fingerprints(h, len(h), np.zeros(1, np.int64))[0] for _, h in self.items], np.uint64)
-        self.blocks = {width: self._block_tables(places) for width, places in self.by_width.items()}
-
-    def _block_tables(self, places: list[int]) -> list[dict[int, list[int]]]:
-        """For each block of bits: the items by its value and all values that differ in distance / blocks bits at most."""
-        flips = [
-            sum(1 << bit for bit in chosen)
-            for n in range(self.distance // BLOCKS + 1)
-            for chosen in combinations(range(BLOCK_BITS), n)
-        ]
-        tables = []
-        for block in range(BLOCKS):
-            table: dict[int, list[int]] = defaultdict(list)
-            for place in places:
-                value = int(self.prints[place]) >> block * BLOCK_BITS & 0xFFFF
-                for flip in flips:
-                    table[value ^ flip].append(place)
-            tables.append(dict(table))
-        return tables
+        count = len(self.items)
+        every = np.concatenate([np.empty(0, np.uint64), *[hashes for _, hashes in self.items]])
+        owners = np.repeat(np.arange(count), [len(hashes) for _, hashes in self.items])
+        self.known, which = np.unique(every, return_inverse=True)
+        pairs = np.unique(which * count + owners)
+        # The items with shingle i are owners[first[i] : first[i + 1]].
+        self.owners = pairs % max(count, 1)
+        self.first = np.searchsorted(pairs, np.arange(len(self.known) + 1) * count)
+        self.weight = np.log1p(count / np.diff(self.first))
+        self.other = float(np.log1p(count))
+        self.totals = np.bincount(owners, self.weight[which], count)
+
+    def _look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the shingles some item has, their places in ``known``, and the weights of all."""
+        at = np.searchsorted(self.known, hashes)
+        hits = np.flatnonzero(self.known[np.minimum(at, len(self.known) - 1)] == hashes) if len(self.known) else at[:0]
+        weights = np.full(len(hashes), self.other)
+        weights[hits] = self.weight[at[hits]]
+        return hits, at[hits], weights
 
     def similarity(self, one: np.ndarray, two: np.ndarray) -> float:
         """Weighted Jaccard similarity of two bags of shingles."""
         a, b = Counter(one.tolist()), Counter(two.tolist())
-        shared = sum(n * self.weight.get(h, self.other) for h, n in (a & b).items())
-        return shared / sum(n * self.weight.get(h, self.other) for h, n in (a | b).items())
+        either = a | b
+        weight = dict(zip(either, self._look_up(np.fromiter(either, np.uint64))[2].tolist()))
+        return fsum(n * weight[h] for h, n in (a & b).items()) / fsum(n * weight[h] for h, n in either.items())
 
     def found_in(self, text: str | None) -> dict[int, tuple[float, int]]:
         """For each item in the text: the best similarity and the word where that window starts."""
         hashes = shingle_hashes(text, self.shingle_words)
-        at = np.searchsorted(self.known, hashes)
-        hits = np.flatnonzero(self.known[np.minimum(at, len(self.known) - 1)] == hashes) if len(self.known) else at[:0]
+        hits, known, weights = self._look_up(hashes)
         found: dict[int, tuple[float, int]] = {}
         if not len(hits):
             return found
-        for width, tables in self.blocks.items():
-            width = min(width, len(hashes))
-            # Windows over a shared shingle; a text shorter than the item is one window.
-            starts = np.unique(np.concatenate([hits - i for i in range(width)]))
-            starts = starts[(starts >= 0) & (starts <= len(hashes) - width)]
-            for begin, stretch in _stretches(starts):
-                part = hashes[begin : stretch[-1] + width]
-                for start, mark in zip(stretch.tolist(), window_fingerprints(part, width, stretch - begin).tolist()):
-                    near = {p for b, table in enumerate(tables) for p in table.get(mark >> b * BLOCK_BITS & 0xFFFF, ())}
-                    for place in near:
-                        if (mark ^ int(self.prints[place])).bit_count() > self.distance:
-                            continue
-                        item, own = self.items[place]
-                        alike = self.similarity(hashes[start : start + width], own)
-                        if alike >= self.least and alike > found.get(item, (0.0, 0))[0]:
-                            found[item] = (alike, start)
+        # Every hit once for each item that has the shingle.
+        many = self.first[known + 1] - self.first[known]
+        owners = self.owners[np.repeat(self.first[known + 1] - np.cumsum(many), many) + np.arange(many.sum())]
+        hits = np.repeat(hits, many)
+        places, which = np.unique(owners, return_inverse=True)
+        enough = np.bincount(which, weights[hits]) >= self.least * self.totals[places] - ROUNDING
+        for place in places[enough].tolist():
+            item = self.items[place][0]
+            alike, start = self._best_window(place, hashes, weights, hits[owners == place])
+            if alike >= self.least and alike > found.get(item, (0.0, 0))[0]:
+                found[item] = (alike, start)
         return found
 
-
-def _stretches(starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Runs of starts without wide gaps, so that what lies between far matches isn't read."""
-    for run in np.split(starts, np.flatnonzero(np.diff(starts) > 64) + 1):
-        for part in range(0, len(run), 8192):
-            if len(piece := run[part : part + 8192]):
-                yield int(piece[0]), piece
-
-
-def benchmark_index(benchmark: DataFrame, shingle_words: int = 5, distance: int = 11, least: float = 0.8) -> BenchmarkIndex:
+    def _best_window(self, place: int, hashes: np.ndarray, weights: np.ndarray, hits: np.ndarray) -> tuple[float, int]:
+        """The highest similarity of an item with a window of its length, and the first start of such a window.
+
+        A text shorter than the item is one window. Similarities below ``least`` may be given as 0.
+        """
+        own = self.items[place][1]
+        width = min(len(own), len(hashes))
+        shared = np.zeros(len(hashes))
+        shared[hits] = weights[hits]
+        # Shingles that a window repeats more often than the item count too often here, so this is an upper bound.
+        shared = np.minimum(_window_sums(shared, width), self.totals[place])
+        bound = shared / (_window_sums(weights, width) + self.totals[place] - shared)
+        starts = np.flatnonzero(bound >= self.least - ROUNDING)
+        best = (0.0, 0)
+        for start in starts[np.argsort(-bound[starts], kind="stable")].tolist():
+            if bound[start] < best[0] - ROUNDING:
+                break
+            alike = self.similarity(hashes[start : start + width], own)
+            if (alike, -start) > (best[0], -best[1]):
+                best = (alike, start)
+        return best
+
+
+def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """The sum of ``width`` values from each place on."""
+    sums = np.concatenate([np.zeros(1), np.cumsum(values)])
+    return sums[width:] - sums[:-width]
+
+
+def benchmark_index(benchmark: DataFrame, shingle_words: int = 5, least: float = 0.8) -> BenchmarkIndex:
     """Index the texts of ``benchmark`` (``item_id, text``), which every task gets a copy of.
 
     Benchmarks are test sets of bounded size; items that are null or have no words are left out, and equal texts with different
@@ -137,7 +134,7 @@ def benchmark_index(benchmark: DataFrame, shingle_words: int = 5, distance: int
     """
     rows = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text").distinct()
     items = [(r["item_id"], shingle_hashes(r["text"], shingle_words)) for r in rows.orderBy("item_id", "text").toLocalIterator()]
-    return BenchmarkIndex([(i, h) for i, h in items if len(h)], shingle_words, distance, least)
+    return BenchmarkIndex([(i, h) for i, h in items if len(h)], shingle_words, least)
 
 
 def contaminated(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:

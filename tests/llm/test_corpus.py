@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import corpus_pipeline
@@ -112,6 +113,25 @@ def test_benchmark_items_are_found(spark, odd_docs):
     assert decontaminate.contaminated(docs, nothing).count() == 0
 
 
+def test_every_similar_window_is_found(spark):
+    """Made-up items of random words: with any one word replaced, each that stays similar enough is found."""
+    draw = random.Random(3)
+    items = [[f"w{draw.randrange(3000)}" for _ in range(draw.randint(45, 60))] for _ in range(20)]
+    index = decontaminate.benchmark_index(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    similar = 0
+    for i, words in enumerate(items):
+        own = decontaminate.shingle_hashes(" ".join(words), 5)
+        for place in range(len(words)):
+            changed = [*words[:place], "other", *words[place + 1 :]]
+            alike = index.similarity(decontaminate.shingle_hashes(" ".join(changed), 5), own)
+            if alike >= 0.8:
+                similar += 1
+                found = index.found_in(" ".join(["before"] * 7 + changed + ["after"] * 9))
+                # With a word near an end replaced, a window a few words off is just as similar.
+                assert found[i][0] == pytest.approx(alike) and abs(found[i][1] - 7) <= 5
+    assert similar > 500
+
+
 def test_page_languages(spark):
     docs = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet")
     pages = [
