@@ -1,10 +1,10 @@
-"""Licence notices in documents, found by comparing passages with licence templates.
+"""Licence notices in documents, found by comparing stretches of words with licence templates.
 
-A passage is a line, a paragraph or the whole text, in lower case and without punctuation. It is compared with a
-template by the Dice coefficient over word bigrams: twice the shared ones over the sum of both. A coefficient of
-t needs sizes within a factor of (2 - t) / t, so most templates are ruled out by size alone. A match
-also needs so many of a template's bigrams that some word of it can't be missing: texts without any
-of these words are passed over before they are cut up.
+Texts are compared in lower case and without punctuation by the Dice coefficient over word bigrams: twice the shared
+ones over the sum of both. Wherever a notice stands, in a line of its own or within a sentence, the stretch most like a
+template begins and ends with a bigram of it, so only stretches between two such places are measured. A match also needs so
+many of a template's bigrams that some word of it can't be missing: texts without any of these words are passed over
+before they are cut up.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import re
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Notices by which works are put under a licence, by SPDX identifier.
@@ -62,7 +62,7 @@ COMMON_WORDS = {"a", "all", "and", "any", "are", "by", "for", "in", "is", "it",
 
 
 def template_bigrams(text: str) -> set[str]:
-    """Word bigrams of a template, by the rule that ``bigrams`` applies to passages."""
+    """Word bigrams of a template, by the rule that ``bigrams`` applies to texts."""
     words = re.findall(r"[^\W_]+", text.lower())
     return {f"{a} {b}" for a, b in zip(words, words[1:])}
 
@@ -91,29 +91,47 @@ def needed_words(templates: list[set[str]], least: float) -> list[str]:
 
 
 def bigrams(text: Column) -> Column:
-    """Distinct word bigrams of a text column; words are runs of letters and digits in lower case."""
-    cleaned = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """Word bigrams of a text column in order; words are runs of letters and digits in lower case."""
+    cleaned = F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")))
     words = F.split(cleaned, " ")
     # Two shifted copies side by side: inside a lambda the words would be cut anew for every pair.
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.filter(pairs, lambda pair: pair.isNotNull()))
+    return F.filter(pairs, lambda pair: pair.isNotNull())
 
 
-def template_sizes(spark: SparkSession, templates: list[tuple[str, str]], least: float) -> DataFrame:
-    """``licence, template, template_grams`` once for each number of bigrams, ``size``, that a match can have."""
+def template_table(spark: SparkSession, templates: list[tuple[str, set[str]]], least: float) -> DataFrame:
+    """``licence, template, total, fewest, gram``: each bigram of each template, with the number of them that a match shares at least."""
     rows = [
         F.struct(
             F.lit(licence).alias("licence"),
             F.lit(n).alias("template"),
-            F.array(*map(F.lit, sorted(grams))).alias("template_grams"),
-            F.sequence(
-                F.lit(ceil(len(grams) * least / (2 - least) - 1e-9)), F.lit(int(len(grams) * (2 - least) / least + 1e-9))
-            ).alias("sizes"),
+            F.lit(len(grams)).alias("total"),
+            F.lit(ceil(len(grams) * least / (2 - least) - 1e-9)).alias("fewest"),
+            F.array(*map(F.lit, sorted(grams))).alias("grams"),
         )
         for n, (licence, grams) in enumerate(templates)
     ]
     table = spark.range(1).select(F.explode(F.array(*rows)).alias("t")).select("t.*")
-    return table.withColumn("size", F.explode("sizes")).drop("sizes")
+    return table.withColumn("gram", F.explode("grams")).drop("grams")
+
+
+def _best_stretch(least: float) -> Column:
+    """The stretch from a shared bigram to one of those in ``reach`` that fits the template best, null if none reaches ``least``."""
+
+    def measured(n: Column) -> Column:
+        return F.struct(n.alias("n"), F.size(F.array_distinct(F.slice("reach.gram", 1, n))).alias("shared"))
+
+    def rated(m: Column) -> Column:
+        end = F.get("reach.at", m["n"] - 1)
+        # A bigram that comes again counts once on either side.
+        size = end - F.col("at") + 1 - (m["n"] - m["shared"])
+        dice = 2 * m["shared"] / (size + F.col("total"))
+        # A long template that fits says more than a short one that is part of it.
+        names = {"fit": dice * m["shared"], "dice": dice, "order": -F.col("template"), "start": F.col("at"), "end": end, "licence": F.col("licence")}
+        return F.struct(*[value.alias(name) for name, value in names.items()])
+
+    ends = F.transform(F.sequence("fewest", F.size("reach")), measured)
+    return F.array_max(F.filter(F.transform(ends, rated), lambda r: r["dice"] >= least))
 
 
 def find_licences(
@@ -121,28 +139,39 @@ def find_licences(
 ) -> DataFrame:
     """The licence notices of each document: ``doc_id, licence, dice, passage``.
 
-    Every line, every paragraph (between empty lines) and the whole text is compared. Each distinct passage that reaches ``least``
-    for some template gives one row with its best template, ties going to the earlier one. Texts that are null, empty or
-    without a notice give no row, repeated rows give the same one once, and an empty table gives none. Templates of one
-    word are passed over. Other columns aren't read.
+    A notice is a stretch of words, anywhere in the text, that reaches ``least`` for some template. Of stretches that overlap, the
+    one that shares most with its template counts, ties going to the earlier template. ``passage`` is the stretch as written; equal
+    ones of a document give one row. Texts that are null, empty or without a notice give no row, repeated rows give the same one
+    once, and an empty table gives none. Templates of one word are passed over. Other columns aren't read.
     """
     usable = [(licence, grams) for licence, text in templates if (grams := template_bigrams(text))]
     anchors = needed_words([grams for _, grams in usable], least)
-
-    def may_match(text: str) -> Column:
-        # As the only element of an array, the text is put in lower case once and not for each word.
-        return F.exists(F.array(F.lower(text)), lambda t: reduce(Column.__or__, [t.contains(w) for w in anchors], F.lit(False)))
-
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(may_match("text"))
-    cuts = F.flatten(F.array(F.split("text", r"\R"), F.split("text", r"\R\s*\R"), F.array("text")))
-    passages = texts.select("doc_id", F.explode(F.array_distinct(F.transform(cuts, F.trim))).alias("passage"))
-    measured = passages.where(may_match("passage")).withColumn("grams", bigrams(F.col("passage")))
-
-    # As many rows as the templates have admissible sizes, whatever the number of documents.
-    table = F.broadcast(template_sizes(docs.sparkSession, usable, least))
-    near = measured.withColumn("size", F.size("grams")).join(table, "size")
-    shared = F.size(F.array_intersect("grams", "template_grams"))
-    dice = 2 * shared / (F.col("size") + F.size("template_grams"))
-    fits = near.select("doc_id", "passage", "licence", "template", dice.alias("dice")).where(F.col("dice") >= least)
-    best = F.max(F.struct("dice", -F.col("template"), "licence")).alias("best")
-    return fits.groupBy("doc_id", "passage").agg(best).select("doc_id", "best.licence", "best.dice", "passage")
+    # As the only element of an array, the text is put in lower case once and not for each word.
+    may_match = F.exists(F.array(F.lower(text_col)), lambda t: reduce(Column.__or__, [t.contains(w) for w in anchors], F.lit(False)))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(may_match)
+    texts = texts.withColumn("mark", F.xxhash64("text"))
+
+    # As many rows as the templates have bigrams, whatever the number of documents.
+    table = F.broadcast(template_table(docs.sparkSession, usable, least))
+    hits = texts.select("doc_id", "mark", F.posexplode(bigrams(F.col("text"))).alias("at", "gram")).join(table, "gram").distinct()
+    longest = max((int(len(grams) * (2 - least) / least) for _, grams in usable), default=0)
+    # Repeated bigrams make a stretch longer than the distinct ones it has; no notice repeats more than half of them.
+    ahead = Window.partitionBy("doc_id", "mark", "template").orderBy("at").rangeBetween(0, 2 * longest)
+    near = hits.withColumn("reach", F.collect_list(F.struct("at", "gram")).over(ahead)).where(F.size("reach") >= F.col("fewest"))
+    fits = near.select("doc_id", "mark", _best_stretch(least).alias("best")).where("best is not null")
+
+    def add(kept: Column, one: Column) -> Column:
+        # Two notices may share the gap between them but no word.
+        clash = F.exists(kept, lambda k: (k["start"] <= one["end"] + 1) & (one["start"] <= k["end"] + 1))
+        return F.when(clash, kept).otherwise(F.concat(kept, F.array(one)))
+
+    ranked = fits.groupBy("doc_id", "mark").agg(F.sort_array(F.collect_list("best"), asc=False).alias("ranked"))
+    chosen = ranked.select("doc_id", "mark", F.explode(F.aggregate("ranked", F.slice("ranked", 1, 1), add)).alias("best"))
+
+    # Words with what follows them, so that joining some gives the text as written.
+    words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+    found = chosen.alias("c").join(texts.alias("t"), F.col("c.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("c.mark") == F.col("t.mark")))
+    written = F.array_join(F.slice(words, F.col("best.start") + 1, F.col("best.end") - F.col("best.start") + 2), "")
+    passage = F.regexp_replace(written, r"\s[^\p{L}\p{N}]*$", "")
+    rows = found.select("c.doc_id", "best.licence", "best.dice", passage.alias("passage"))
+    return rows.groupBy("doc_id", "licence", "passage").agg(F.max("dice").alias("dice")).select("doc_id", "licence", "dice", "passage")

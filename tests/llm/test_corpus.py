@@ -82,6 +82,22 @@ def test_licence_notices(spark, odd_docs):
     assert licences.find_licences(odd_docs).count() == 0
 
 
+def test_licence_notices_within_longer_lines(spark):
+    """Made-up notices that share their line or sentence with other words."""
+    texts = [
+        (1, "Copyright 2021 Jane Doe. Released under the MIT License."),
+        (2, "Photos by Jane Doe, 2021. Licensed under CC BY 4.0."),
+        (3, "The code of this page was released under the MIT License in May, and its photos are licensed under CC BY-SA 4.0 as well."),
+    ]
+    found = licences.find_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence, r.passage) for r in found} == {
+        (1, "MIT", "Released under the MIT License."),
+        (2, "CC-BY-4.0", "Licensed under CC BY 4.0."),
+        (3, "MIT", "released under the MIT License"),
+        (3, "CC-BY-SA-4.0", "licensed under CC BY-SA 4.0"),
+    }
+
+
 @pytest.mark.parametrize("least", [0.6, 0.8, 0.95])
 def test_no_match_lacks_all_needed_words(least):
     for _, text in licences.TEMPLATES:
