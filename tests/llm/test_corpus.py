@@ -98,6 +98,25 @@ def test_licence_notices_within_longer_lines(spark):
     }
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = (
+        "This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} Public License\nas published by the "
+        "Free Software Foundation; either version {}\nof the License, or (at your option) any later version.\n\nIt comes without any warranty."
+    )
+    two, third = licences.BSD_CONDITIONS.replace(" 1.", "\n\n1.").replace(" 2.", "\n\n2."), licences.BSD_THIRD_CONDITION.replace(" 3.", "\n\n3.")
+    texts = {
+        "GPL-2.0": gnu.format("program", "General", "2"),
+        "GPL-3.0": gnu.format("program", "General", "3"),
+        "LGPL-2.1": gnu.format("library", "Lesser General", "2.1"),
+        "LGPL-3.0": gnu.format("library", "Lesser General", "3"),
+        "AGPL-3.0": gnu.format("program", "Affero General", "3"),
+        "BSD-2-Clause": two + "\n\nThis software is provided as is.",
+        "BSD-3-Clause": two + third + "\n\nThis software is provided as is.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    assert sorted((r.doc_id, r.licence) for r in licences.find_licences(docs).collect()) == list(enumerate(texts))
+
+
 @pytest.mark.parametrize("least", [0.6, 0.8, 0.95])
 def test_no_match_lacks_all_needed_words(least):
     for _, text in licences.TEMPLATES:
