@@ -71,8 +71,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training shard of each document."""
-    return sharding.place(read_table(spark, data_dir, "documents").select("doc_id"), SHARDS)
+    """The documents, each with its training shard."""
+    return sharding.place(read_table(spark, data_dir, "documents"), SHARDS)
 
 
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:

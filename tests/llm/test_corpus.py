@@ -211,6 +211,13 @@ def test_shards_are_even_and_stable(spark, odd_docs):
         sharding.slot_owners(names, 1000)
 
 
+def test_documents_are_placed_whole(spark):
+    documents = spark.read.parquet(data_dir("odd") + "/documents.parquet")
+    placed = queries.document_shards(spark, data_dir("odd"))
+    assert placed.columns == [*documents.columns, "shard"]
+    assert placed.drop("shard").exceptAll(documents).count() == 0 and placed.count() == documents.count()
+
+
 def test_pipeline_keeps_clean_documents_once_per_group(spark):
     folder = data_dir("odd")
     out = corpus_pipeline.run(spark, folder)
