@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import decontaminate, exact_dedup, language, licences, line_dedup, mixing, near_dedup, sharding, toxicity, warc
+from roadpulse.llm import (
+    collocations,
+    decontaminate,
+    exact_dedup,
+    language,
+    licences,
+    line_dedup,
+    mixing,
+    near_dedup,
+    search,
+    secrets,
+    sharding,
+    toxicity,
+    warc,
+)
 from roadpulse.plans.tables import read_table
 from roadpulse.session import new_work_dir
 
@@ -83,3 +97,32 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal or almost equal lines that each line of each document belongs to."""
     return line_dedup.line_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 20)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best phrases of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), 2000)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where secrets stand in each document, with counts and a hash of the spans that the three basic rules found."""
+    found = secrets.scan(read_table(spark, data_dir, "documents"), new_work_dir(spark, "secrets"), path_col="doc_id")
+    basic = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        F.col("path").alias("doc_id"),
+        *[number(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(basic), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
