@@ -27,7 +27,7 @@ BREAKS = byte_table({b: 10 for b in b".,;:!?\n\x0b\x0c\r"})
 """Phrases don't reach across these characters."""
 BITMAP_BITS = 27
 """Bitmaps have two to this power bits."""
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 4 << 20
 """Text that is counted at once in a task."""
 
 def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
