@@ -1,9 +1,13 @@
-"""Fetching from the remote event-search service: requested ranges become request windows,
-and every window is fetched by its own task through the partitioned data source."""
+"""Fetching from the remote event-search service and loading or archiving what it answers.
+
+Requested ranges become request windows. The jobs take the calls for them as a table, which ``call_service`` fills from the
+service itself; saved calls can be replayed in the same way.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +19,7 @@ from roadpulse.plans.load import LoadResult, load_and_match
 from roadpulse.session import new_work_dir
 from roadpulse.sources import archive
 from roadpulse.sources.envelopes import FIELDS, array_elements, parsed_responses
-from roadpulse.sources.event_search import scan_windows
+from roadpulse.sources.event_search import call_windows
 
 WINDOW_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -42,14 +46,14 @@ def _window_list(wins: DataFrame) -> list[tuple[str, str]]:
     return [(r.window_start, r.window_end) for r in wins.orderBy("window_start", "window_end").collect()]
 
 
-def fetch_history(spark: SparkSession, fetch_ranges: DataFrame, **options: str) -> DataFrame:
-    """Historical events of every month window of the archive requests, one request per window."""
-    return scan_windows(spark, "history", _window_list(history_request_windows(fetch_ranges)), **options)
-
+def call_service(bounds: DataFrame, endpoint: str, folder: str, **options: str) -> DataFrame:
+    """Ask the service once for each of ``bounds`` (``window_start, window_end``) and keep the calls in ``folder``, a new one.
 
-def fetch_live(spark: SparkSession, fetch_ranges: DataFrame, stored: DataFrame, **options: str) -> DataFrame:
-    """Live events of every load request's whole range, restricted to one organisation and state."""
-    return scan_windows(spark, "live", _window_list(live_request_windows(fetch_ranges, stored)), **options)
+    ``options`` go to the data source: ``url``, ``parallel``, ``attempts``, ``filters``...
+    """
+    spark = bounds.sparkSession
+    call_windows(spark, endpoint, _window_list(bounds), **options).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 @dataclass
@@ -127,6 +131,18 @@ def _write_reports(result: LoadResult, **reports: DataFrame) -> dict[str, DataFr
     return written
 
 
+def load_from_service(
+    fetch_ranges: DataFrame, stored: DataFrame, taxonomy: DataFrame, road_segments: DataFrame, table_root: str, **options: str
+) -> tuple[LoadResult, FetchReport]:
+    """``fetch_load_match`` with answers from the service itself, which are kept beside the table."""
+    calls = call_service(live_request_windows(fetch_ranges, stored), "live", _calls_folder(table_root), **options)
+    return fetch_load_match(fetch_ranges, calls, stored, taxonomy, road_segments, table_root)
+
+
+def _calls_folder(root: str) -> str:
+    return f"{root.rstrip('/')}/_calls/{uuid4().hex}"
+
+
 @dataclass
 class MonthsReport:
     """What became of the months of one reload."""
@@ -151,9 +167,7 @@ def fetch_months_reload(
     Each month is a delivered run of its own and a later month's record of an event wins. A month without a good answer, or with a
     bad record in it, loads nothing and doesn't keep the others from loading.
     """
-    if run_id is None:
-        run_id = reload_months.agg(F.min("run_id")).first()[0]
-    entries = reload_months.where(F.col("run_id") == F.lit(run_id))
+    entries = _reload_entries(reload_months, run_id)
     number = (F.col("year") * 100 + F.col("month")).cast("long")
     asked = windows.backfill_windows(entries).select(
         "year", "month", "window_start", "window_end", number.alias("number"), F.col("window_start").cast("timestamp_ntz").alias("begins")
@@ -168,6 +182,27 @@ def fetch_months_reload(
     return result, MonthsReport(**_write_reports(result, invalid=invalid, months=months))
 
 
+def _reload_entries(reload_months: DataFrame, run_id: int | None) -> DataFrame:
+    if run_id is None:
+        run_id = reload_months.agg(F.min("run_id")).first()[0]
+    return reload_months.where(F.col("run_id") == F.lit(run_id))
+
+
+def reload_months_from_service(
+    reload_months: DataFrame,
+    stored: DataFrame,
+    taxonomy: DataFrame,
+    road_segments: DataFrame,
+    table_root: str,
+    run_id: int | None = None,
+    **options: str,
+) -> tuple[LoadResult, MonthsReport]:
+    """``fetch_months_reload`` with answers from the service itself, which are kept beside the table."""
+    months = windows.backfill_windows(_reload_entries(reload_months, run_id))
+    calls = call_service(months, "live", _calls_folder(table_root), **options)
+    return fetch_months_reload(reload_months, calls, stored, taxonomy, road_segments, table_root, run_id)
+
+
 @dataclass
 class ArchiveReport:
     """What became of the ranges of one archive run."""
@@ -202,6 +237,12 @@ def fetch_archive(fetch_ranges: DataFrame, recordings: DataFrame, out_dir: str)
     return ArchiveReport(invalid=materialize(windows.invalid_ranges(wanted)), left_out=failed)
 
 
+def archive_from_service(fetch_ranges: DataFrame, out_dir: str, calls_dir: str, **options: str) -> ArchiveReport:
+    """``fetch_archive`` with answers from the service itself, which are kept in ``calls_dir``."""
+    calls = call_service(history_request_windows(fetch_ranges), "history", calls_dir, **options)
+    return fetch_archive(fetch_ranges, calls, out_dir)
+
+
 def history_answers(bounds: DataFrame, recordings: DataFrame) -> DataFrame:
     """For each pair of bounds the newest answer's ``status``, ``reason`` if it failed, and ``lines``, its elements as written."""
     answered = bounds.join(latest_answers(recordings, "history"), ["window_start", "window_end"], "left")
