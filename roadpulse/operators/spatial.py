@@ -1,13 +1,17 @@
 """Snapping event points to road segments with a partition-based spatial join.
 
 Both sides are boxed (padded by the match radius) and cut into grid cells; the join is an
-equi-join on the cell followed by the exact, inclusive box-overlap test. A pair whose boxes
-share several cells is kept only in the cell holding the lower-left corner of their
-intersection, so every overlapping pair appears exactly once without a distinct. The nearest
-segment is then an arg-min aggregate per event, combined map-side.
-
-The segment side is materialised once and broadcast when its cell count passes a size check;
-otherwise both sides shuffle on the cell and adaptive execution splits hot cells.
+equi-join on the cell followed by the exact, inclusive box-overlap test. The grid has several
+levels, each with cells four times as wide as the one before. A segment is filed at the first
+level whose cells are no smaller than its box, so even a road across the whole map takes four
+cells at most, and a point looks at every level in use. A pair whose boxes share several cells is
+kept only in the cell holding the lower-left corner of their intersection, so every overlapping
+pair appears exactly once without a distinct. The nearest segment is then an arg-min aggregate
+per event, combined map-side.
+
+The segments are materialised once. When they pass a size check, their cells are broadcast with
+the boxes alone, and the edges join the pairs that remain; otherwise both sides shuffle on the
+cell, which carries the edges, and adaptive execution splits hot cells.
 """
 
 from __future__ import annotations
@@ -71,7 +75,8 @@ def buffer_envelope(road_segments: DataFrame, radius_m: float = DEFAULT_RADIUS_M
 
 
 def _cell(v: Column, cell_deg: float) -> Column:
-    return F.floor(v / F.lit(cell_deg)).cast("long")
+    """Index of the cell of the row's ``_level`` that holds the coordinate."""
+    return F.floor(v / (F.lit(cell_deg) * F.pow(F.lit(4.0), F.col("_level")))).cast("long")
 
 
 def _explode_cells(df: DataFrame, box: str, cell_deg: float) -> DataFrame:
@@ -81,29 +86,48 @@ def _explode_cells(df: DataFrame, box: str, cell_deg: float) -> DataFrame:
     return df.withColumn("_cx", F.explode(xs)).withColumn("_cy", F.explode(ys))
 
 
-def prepare_segments(road_segments: DataFrame, params: MatchParams = MatchParams()) -> tuple[DataFrame, bool]:
-    """Segment cells ready to join: code, padded box and ordered edges per covered cell, and whether they are broadcast.
+@dataclass(frozen=True)
+class SegmentGrid:
+    """A road network ready to be matched, possibly several times."""
+
+    cells: DataFrame
+    """Code and padded box of each segment for every cell it covers, with its edges unless ``shapes`` has them."""
+    shapes: DataFrame | None
+    """Code and ordered edges of each segment, when the network is small enough to be broadcast."""
+    levels: list[int]
+
 
-    The result is written to the checkpoint folder, so its size is known before deciding to broadcast it. A caller that
-    matches several times against one network passes the cells on as ``segment_cells``.
+def prepare_segments(road_segments: DataFrame, params: MatchParams = MatchParams()) -> tuple[SegmentGrid, bool]:
+    """The network's grid, and whether it is broadcast.
+
+    The segments are written to the checkpoint folder, so their size is known before deciding to broadcast them. A caller
+    that matches several times against one network passes the grid on as ``segment_cells``.
     """
+    box = F.col("s_box")
+    size = F.greatest(box["xmax"] - box["xmin"], box["ymax"] - box["ymin"])
+    level = F.greatest(F.lit(0), F.ceil(F.log2(size / F.lit(params.cell_deg)) / 2)).cast("int")
     segs = segment_geometries(road_segments).select(
         F.col("tmc"),
         parts_box("parts", params.radius_m).alias("s_box"),
         edges("parts").alias("s_edges"),
     )
-    cells = materialize(_explode_cells(segs, "s_box", params.cell_deg))
-    # A cell row holds the code, two boxes' worth of doubles and 40 bytes per edge.
-    row_bytes = F.lit(96) + F.length("tmc") + F.lit(40) * F.size("s_edges")
-    small = is_small(cells, params.broadcast_rows, params.broadcast_bytes, row_bytes)
-    return (F.broadcast(cells) if small else cells), small
-
-
-def event_cells(events: DataFrame, params: MatchParams = MatchParams()) -> DataFrame:
+    segs = materialize(segs.withColumn("_level", level))
+    levels = sorted(r["_level"] for r in segs.select("_level").distinct().collect())
+    cells = _explode_cells(segs, "s_box", params.cell_deg)
+    # Up to four cells with the code and a box each, and 40 bytes per edge.
+    row_bytes = 4 * (F.lit(96) + F.length("tmc")) + F.lit(40) * F.size("s_edges")
+    if is_small(segs, params.broadcast_rows, params.broadcast_bytes, row_bytes):
+        return SegmentGrid(F.broadcast(cells.drop("s_edges")), F.broadcast(segs.select("tmc", "s_edges")), levels), True
+    return SegmentGrid(cells, None, levels), False
+
+
+def event_cells(events: DataFrame, levels: list[int], params: MatchParams = MatchParams()) -> DataFrame:
+    """The cells that each event's padded box covers at every given level."""
     pts = events.where(F.col("point_geom").isNotNull()).select(
         "event_id",
         F.col("point_geom").alias("e_point"),
         point_box("point_geom", params.radius_m).alias("e_box"),
+        F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("_level"),
     )
     return _explode_cells(pts, "e_box", params.cell_deg)
 
@@ -112,29 +136,32 @@ def candidate_pairs(
     events: DataFrame,
     road_segments: DataFrame,
     params: MatchParams = MatchParams(),
-    segment_cells: DataFrame | None = None,
+    segment_cells: SegmentGrid | None = None,
+    with_edges: bool = True,
 ) -> DataFrame:
     """Each (event, segment) whose padded boxes overlap, once, with the event point and segment edges."""
-    if segment_cells is None:
-        segment_cells, _ = prepare_segments(road_segments, params)
-    ev = event_cells(events, params)
-    joined = ev.join(segment_cells, ["_cx", "_cy"], "inner").where(boxes_overlap(F.col("e_box"), F.col("s_box")))
+    grid = segment_cells or prepare_segments(road_segments, params)[0]
+    ev = event_cells(events, grid.levels, params)
+    joined = ev.join(grid.cells, ["_level", "_cx", "_cy"], "inner").where(boxes_overlap(F.col("e_box"), F.col("s_box")))
     home_x = _cell(F.greatest(F.col("e_box.xmin"), F.col("s_box.xmin")), params.cell_deg)
     home_y = _cell(F.greatest(F.col("e_box.ymin"), F.col("s_box.ymin")), params.cell_deg)
-    return joined.where((F.col("_cx") == home_x) & (F.col("_cy") == home_y)).select(
-        "event_id", "tmc", "e_point", "s_edges"
-    )
+    pairs = joined.where((F.col("_cx") == home_x) & (F.col("_cy") == home_y))
+    if not with_edges:
+        return pairs.select("event_id", "tmc")
+    if grid.shapes is not None:
+        pairs = pairs.select("event_id", "tmc", "e_point").join(grid.shapes, "tmc")
+    return pairs.select("event_id", "tmc", "e_point", "s_edges")
 
 
 def bbox_candidate_join(events: DataFrame, road_segments: DataFrame, params: MatchParams = MatchParams()) -> DataFrame:
-    return candidate_pairs(events, road_segments, params).select("event_id", "tmc")
+    return candidate_pairs(events, road_segments, params, with_edges=False)
 
 
 def point_line_distance(
     events: DataFrame,
     road_segments: DataFrame,
     params: MatchParams = MatchParams(),
-    segment_cells: DataFrame | None = None,
+    segment_cells: SegmentGrid | None = None,
 ) -> DataFrame:
     """Candidate pairs with the planar distance, in degrees, from the point to the segment."""
     pairs = candidate_pairs(events, road_segments, params, segment_cells)
@@ -156,7 +183,7 @@ def nearest_segment_join(
     events: DataFrame,
     road_segments: DataFrame,
     params: MatchParams = MatchParams(),
-    segment_cells: DataFrame | None = None,
+    segment_cells: SegmentGrid | None = None,
 ) -> DataFrame:
     """Per event with a candidate: the nearest segment, smallest code in binary order on exact ties."""
     dist = point_line_distance(events, road_segments, params, segment_cells)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import struct
+
 from roadpulse.operators import spatial
 from roadpulse.plans import tables
 from tests.compare import rows_of_spark
@@ -39,6 +41,24 @@ def test_cell_size_does_not_change_matches(spark):
     assert pairs_fine.count() == pairs_fine.distinct().count()
 
 
+def test_long_roads_take_few_cells_and_are_still_found(spark):
+    """Made-up roads: one across a degree, one along a parallel, and a short one near the middle of the first."""
+    lines = [("long", [(-75, 41), (-74, 42)]), ("flat", [(-76, 41.5), (-73, 41.5)]), ("short", [(-74.502, 41.498), (-74.501, 41.499)])]
+    wkb = [(tmc, struct.pack(f"<BII{2 * len(line)}d", 1, 2, len(line), *[c for p in line for c in p])) for tmc, line in lines]
+    roads = spark.createDataFrame(wkb, "tmc string, wkb_geometry binary")
+    points = "event_id string, point_geom struct<x: double, y: double>"
+    events = spark.createDataFrame([("a", (-74.9, 41.1)), ("b", (-74.5013, 41.4988)), ("c", (-73.2, 41.5)), ("d", (-73.2, 41.6))], points)
+    for params in (spatial.MatchParams(), spatial.MatchParams(broadcast_rows=0)):
+        grid, small = spatial.prepare_segments(roads, params)
+        assert small == (params.broadcast_rows > 0)
+        assert max(r["count"] for r in grid.cells.groupBy("tmc").count().collect()) <= 4
+        found = spatial.nearest_segment_join(events, roads, params, grid)
+        assert {r.event_id: r.tmc for r in found.collect()} == {"a": "long", "b": "short", "c": "flat"}
+        # "b" lies 130 m from "flat", within the padding of both boxes.
+        pairs = [("a", "long"), ("b", "flat"), ("b", "long"), ("b", "short"), ("c", "flat")]
+        assert sorted(map(tuple, spatial.bbox_candidate_join(events, roads, params).collect())) == pairs
+
+
 def test_load_merges_once(spark):
     from pyspark.sql import functions as F
 
