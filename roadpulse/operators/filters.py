@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,3 +22,12 @@ def search_filter(events: DataFrame, start: str, end: str, states: Iterable[str]
 def unmatched_closed(events: DataFrame, since: str = "1900-01-01 00:00:00") -> DataFrame:
     """Events closed at or after ``since`` that have no road code yet; open events never qualify."""
     return events.where((F.col("close_time") >= F.lit(since).cast("timestamp_ntz")) & F.col("tmc").isNull())
+
+
+def equals(wanted: dict[str, str]) -> Column:
+    """Whether the named columns hold exactly the given values; an empty value restricts nothing."""
+    condition = F.lit(True)
+    for column, value in wanted.items():
+        if value:
+            condition = condition & F.coalesce(F.col(column) == value, F.lit(False))
+    return condition

@@ -18,22 +18,21 @@ from roadpulse.schemas import EVENT_COLUMNS, LOADED_COLUMNS
 TIEBREAK_COLUMNS = tuple(c for c in EVENT_COLUMNS[1:-1] if c != "open_time")
 
 
-def dedup_events(rows: DataFrame, priority: tuple[str | Column, ...] = ("fetched_at", "batch_id")) -> DataFrame:
-    """One row per ``event_id``: the greatest by ``priority``, then ``open_time``, then the other columns.
+def dedup_events(
+    rows: DataFrame, priority: tuple[str | Column, ...] = ("fetched_at", "batch_id"), key: tuple[str, ...] = ("event_id",)
+) -> DataFrame:
+    """One row per ``key``: the greatest by ``priority``, then ``open_time``, then the other columns.
 
     ``priority`` lists the columns (or expressions) compared first, all descending; the default
     prefers the latest run. Identical rows collapse; the result does not depend on input order.
     """
-    payload = [c for c in rows.columns if c != "event_id"]
-    prio = [F.col(p) if isinstance(p, str) else p for p in priority]
-    key = F.struct(
-        *[p.alias(f"_p{i}") for i, p in enumerate(prio)],
-        F.col("open_time").alias("_open_time"),
-        *[F.col(c).alias(f"_t_{c}") for c in TIEBREAK_COLUMNS],
-        *[F.col(c).alias(f"_v_{c}") for c in payload],
-    )
-    best = rows.groupBy("event_id").agg(F.max(key).alias("_best"))
-    return best.select("event_id", *[F.col(f"_best._v_{c}").alias(c) for c in payload])
+    payload = [c for c in rows.columns if c not in key]
+    compared = {p if isinstance(p, str) else f"_p{i}": F.col(p) if isinstance(p, str) else p for i, p in enumerate(priority)}
+    # Every column is stored once, at the first place where it counts.
+    for c in ("open_time", *TIEBREAK_COLUMNS, *payload):
+        compared.setdefault(c, F.col(c))
+    best = rows.groupBy(*key).agg(F.max(F.struct(*[value.alias(c) for c, value in compared.items()])).alias("_best"))
+    return best.select(*key, *[F.col("_best").getField(c).alias(c) for c in payload])
 
 
 def upsert_events(stored: DataFrame, batch: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -27,12 +27,6 @@ def creation_watermark_value(stored: DataFrame) -> str | None:
     return creation_watermark(stored).first()["watermark"]
 
 
-def check_watermark(watermark: str | None, end: str) -> None:
-    """A watermark after the fetch's end bound means the table holds future-dated events: refuse."""
-    if watermark is not None and watermark > end:
-        raise ValueError(f"stored watermark {watermark} is after the requested end {end}")
-
-
 def load_request_bounds(fetch_ranges: DataFrame, stored: DataFrame) -> DataFrame:
     """Effective bounds of each load request.
 

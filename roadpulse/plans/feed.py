@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions.geometry import make_point as point_of
 from roadpulse.functions.timefmt import DASH, SLASH, STAMP, format_ts, parse_ts
-from roadpulse.operators import audit, clean, filters, merge, taxonomy, watermark, windows
+from roadpulse.operators import audit, clean, filters, merge, states, taxonomy, watermark, windows
 from roadpulse.plans import tables
 from roadpulse.schemas import EVENT_COLUMNS
 from roadpulse.session import new_work_dir
@@ -58,6 +58,12 @@ def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(store.write(merged))
 
 
+def event_state_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every state in which the feed delivered an event as a table; ``states.events_as_of`` reads it as of a moment."""
+    store = VersionedTable(spark, new_work_dir(spark, "states"))
+    return store.read(store.write(states.event_states(clean_raw_events(spark, data_dir))))
+
+
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.event_version_history(clean_raw_events(spark, data_dir))
 

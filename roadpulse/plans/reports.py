@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import reports, secondary
+from roadpulse.operators import reports, secondary, work_zones
 from roadpulse.plans import tables
 from roadpulse.plans.load import load_and_match_job
 
 OPEN_AT = "2018-06-30 23:59:59"
 DISRUPTION_UNTIL = "2019-01-01 00:00:00"
+WORK_PERIOD = ("2017-10-01 00:00:00", "2019-01-01 00:00:00")
 
 
 def segment_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,10 @@ def segment_disruption_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded accidents near an earlier event that was still open on the same road."""
     return secondary.secondary_accidents(load_and_match_job(spark, data_dir))
+
+
+def work_zone_accident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often accidents start on segments under construction and at other times, per road class."""
+    return work_zones.work_zone_accident_rates(
+        load_and_match_job(spark, data_dir), tables.road_segments(spark, data_dir), *WORK_PERIOD
+    )

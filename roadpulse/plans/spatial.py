@@ -98,5 +98,26 @@ def match_unmatched_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def rematch_network(stored: DataFrame, road_segments: DataFrame, table_root: str) -> tuple[DataFrame, DataFrame]:
+    """Match all closed events anew, whatever code they held, and publish the result as a new version.
+
+    Returns the table and, kept beside it, the events whose code differs: ``event_id, before, after`` (NULL for no code).
+    """
+    bare = stored.withColumn("tmc", F.lit(None).cast("string"))
+    store = VersionedTable(stored.sparkSession, table_root)
+    version = store.write(spatial.match_events(bare, road_segments, F.col("close_time").isNotNull()).select(*EVENT_COLUMNS))
+    table = store.read(version)
+    both = stored.select("event_id", F.col("tmc").alias("before")).join(table.select("event_id", F.col("tmc").alias("after")), "event_id")
+    path = f"{store.root}/_changed_codes/version={version:08d}"
+    both.where(~F.col("before").eqNullSafe(F.col("after"))).write.parquet(path)
+    return table, stored.sparkSession.read.parquet(path)
+
+
+def network_rematch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every closed stored event the nearest segment of the road network as it is now."""
+    table, _ = rematch_network(_stored(spark, data_dir), _roads(spark, data_dir), new_work_dir(spark, "network"))
+    return table
+
+
 def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.road_network_components(_roads(spark, data_dir))

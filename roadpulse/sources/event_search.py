@@ -38,10 +38,12 @@ import pyarrow.fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, EqualTo, Filter, InputPartition
 
+from roadpulse.sources import arrow_files
 from roadpulse.sources.envelopes import ENVELOPE_KEYS, FIELDS, parse_envelope
 
 # The source, its reader and transports travel to executors by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(arrow_files)
 
 # Request body of the historical search: every filter blank except the event categories, the
 # organisation and the weekday flag; the window bounds are added per request.
@@ -132,11 +134,7 @@ class RecordedTransport:
     """
 
     def __init__(self, options: dict):
-        root = options["recordings"]
-        if root.startswith("file:"):
-            root = root[len("file:"):]
-        # Arrow's file systems read local, HDFS and object-store paths alike.
-        self.fs, self.root = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        self.fs, self.root = arrow_files.open_folder(options["recordings"])
 
     def post(self, url: str, body: dict) -> tuple[int, str]:
         endpoint = "history" if "eventCategoryIds" in body else "live"
