@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.session import new_work_dir
 
@@ -39,8 +40,8 @@ def broadcast_if_small(
 ) -> tuple[DataFrame, bool]:
     """Materialise ``df`` and broadcast it when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    ``row_bytes`` estimates one row's in-memory size; by default every row counts 64 bytes plus
-    the length of its string columns. Returns the frame to join with and whether it is broadcast.
+    ``row_bytes`` estimates one row's in-memory size; by default it is worked out from the types of the
+    columns and the lengths of texts and arrays. Returns the frame to join with and whether it is broadcast.
     """
     saved = materialize(df)
     small = is_small(saved, max_rows, max_bytes, row_bytes)
@@ -55,9 +56,25 @@ def is_small(
 ) -> bool:
     """Whether a materialised frame has at most ``max_rows`` rows and ``max_bytes`` estimated bytes."""
     if row_bytes is None:
-        strings = [F.coalesce(F.length(c.name), F.lit(0)) for c in saved.schema.fields if c.dataType.typeName() == "string"]
-        row_bytes = F.lit(64)
-        for s in strings:
-            row_bytes = row_bytes + s
+        row_bytes = F.lit(16)
+        for field in saved.schema.fields:
+            row_bytes = row_bytes + _bytes_of(F.col(f"`{field.name}`"), field.dataType)
     probe = saved.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).first()
     return probe["rows"] <= max_rows and probe["bytes"] <= max_bytes
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes a value takes in a row, with all that it holds."""
+    own = F.lit(8).cast("long")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        inside = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType):
+        inside = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, T.MapType):
+        entries = T.StructType([T.StructField("key", kind.keyType), T.StructField("value", kind.valueType)])
+        inside = _bytes_of(F.map_entries(value), T.ArrayType(entries))
+    elif isinstance(kind, T.StructType):
+        inside = sum((_bytes_of(value.getField(f.name), f.dataType) for f in kind.fields), F.lit(0))
+    else:
+        return own
+    return own + F.coalesce(inside, F.lit(0))

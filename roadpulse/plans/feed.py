@@ -7,8 +7,10 @@ table name) and returns the job's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.functions.geometry import make_point as point_of
+from roadpulse.functions.sizing import broadcast_if_small, materialize
 from roadpulse.functions.timefmt import DASH, SLASH, STAMP, format_ts, parse_ts
 from roadpulse.operators import audit, clean, filters, merge, states, taxonomy, watermark, windows
 from roadpulse.plans import tables
@@ -34,11 +36,25 @@ def empty_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.empty_to_null_fields(_raw(spark, data_dir))
 
 
-def batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.batch_validation(_raw(spark, data_dir))
+def batch_validation(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Which fetch runs may be loaded. The records of the others are put in quarantine in ``report_dir``."""
+    raw = _raw(spark, data_dir)
+    runs = materialize(clean.batch_validation(raw))
+    rejected, _ = broadcast_if_small(runs.where(~F.col("accepted")).select("batch_id"))
+    clean.quarantined_records(raw, rejected).write.parquet(report_dir or new_work_dir(spark, "quarantine"))
+    return runs
 
 
-def clean_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_raw_events(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Typed records of accepted runs. The bad records for which runs were rejected are listed in ``report_dir``."""
+    raw = _raw(spark, data_dir)
+    bad = raw.where(clean.record_is_bad())
+    bad.write.parquet(report_dir := report_dir or new_work_dir(spark, "bad_records"))
+    rejected = spark.read.parquet(report_dir).select("batch_id").distinct()
+    return clean.clean_raw_events(raw, tables.event_types(spark, data_dir), rejected)
+
+
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_raw_events(_raw(spark, data_dir), tables.event_types(spark, data_dir))
 
 
@@ -47,7 +63,7 @@ def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge.dedup_events(clean_raw_events(spark, data_dir))
+    return merge.dedup_events(_cleaned(spark, data_dir))
 
 
 def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +77,11 @@ def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_state_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every state in which the feed delivered an event as a table; ``states.events_as_of`` reads it as of a moment."""
     store = VersionedTable(spark, new_work_dir(spark, "states"))
-    return store.read(store.write(states.event_states(clean_raw_events(spark, data_dir))))
+    return store.read(store.write(states.event_states(_cleaned(spark, data_dir))))
 
 
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.event_version_history(clean_raw_events(spark, data_dir))
+    return audit.event_version_history(_cleaned(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,13 +168,18 @@ def load_request_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return watermark.load_request_bounds(tables.fetch_ranges(spark, data_dir), tables.stored_events(spark, data_dir))
 
 
-def month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.month_windows(tables.fetch_ranges(spark, data_dir))
-
+def month_windows(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Month windows of all requested ranges. Ranges that give none are listed in ``report_dir`` with the reason."""
+    ranges = tables.fetch_ranges(spark, data_dir)
+    windows.invalid_ranges(ranges).write.parquet(report_dir or new_work_dir(spark, "invalid_ranges"))
+    return windows.month_windows(ranges)
 
-def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.backfill_windows(tables.reload_months(spark, data_dir))
 
+def backfill_windows(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Windows of all months to reload. Entries that name no month are listed in ``report_dir``."""
+    months = tables.reload_months(spark, data_dir)
+    windows.invalid_month_entries(months).write.parquet(report_dir or new_work_dir(spark, "invalid_months"))
+    return windows.backfill_windows(months)
 
 
 def event_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,10 @@ def file_load(responses: DataFrame, stored: DataFrame, table_root: str) -> tuple
     store = VersionedTable(spark, table_root)
     version = store.write(merged)
     return store.read(version), version
+
+
+def load_saved_files(spark: SparkSession, path: str, stored: DataFrame, table_root: str) -> tuple[DataFrame, DataFrame]:
+    """``file_load`` of the response files at ``path``; returns the new table and the files that hold no list, with the reason."""
+    responses = materialize(read_saved_responses(spark, path))
+    table, _ = file_load(responses, stored, table_root)
+    return table, rejected_files(responses)
