@@ -8,9 +8,9 @@ only windows that can reach the threshold are compared shingle by shingle and no
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import fsum
 
 import numpy as np
@@ -21,6 +21,8 @@ from xxhash import xxh64_intdigest
 
 from roadpulse.llm.common import free_name
 
+MOST_BYTES = 64 << 20
+"""Text of a benchmark that the tasks are given."""
 ROUNDING = 1e-9
 """By how much a bound may fall short of the similarity through rounding."""
 # Letters in lower case, ASCII punctuation and white space as a space; bytes of other letters stay.
@@ -48,6 +50,8 @@ class BenchmarkIndex:
     items: list[tuple[int, np.ndarray]]
     shingle_words: int
     least: float
+    shorter: list[BenchmarkIndex] = field(default_factory=list)
+    """Items with fewer words than a shingle, by their number of words: longer texts are cut into shingles of that length for them."""
 
     def __post_init__(self) -> None:
         count = len(self.items)
@@ -79,6 +83,15 @@ class BenchmarkIndex:
 
     def found_in(self, text: str | None) -> dict[int, tuple[float, int]]:
         """For each item in the text: the best similarity and the word where that window starts."""
+        found = self._found_in(text)
+        for index in self.shorter:
+            for item, (alike, start) in index._found_in(text).items():
+                if alike > found.get(item, (0.0, 0))[0]:
+                    found[item] = (alike, start)
+        return found
+
+    def _found_in(self, text: str | None) -> dict[int, tuple[float, int]]:
+        """``found_in`` for the items that aren't shorter than a shingle."""
         hashes = shingle_hashes(text, self.shingle_words)
         hits, known, weights = self._look_up(hashes)
         found: dict[int, tuple[float, int]] = {}
@@ -129,12 +142,19 @@ def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
 def benchmark_index(benchmark: DataFrame, shingle_words: int = 5, least: float = 0.8) -> BenchmarkIndex:
     """Index the texts of ``benchmark`` (``item_id, text``), which every task gets a copy of.
 
-    Benchmarks are test sets of bounded size; items that are null or have no words are left out, and equal texts with different
-    ids are all kept.
+    Benchmarks are test sets of bounded size; one of over ``MOST_BYTES`` is refused before any of it is collected. Items that are null or
+    have no words are left out, and equal texts with different ids are all kept. An item of few words is found wherever these stand.
     """
     rows = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text").distinct()
-    items = [(r["item_id"], shingle_hashes(r["text"], shingle_words)) for r in rows.orderBy("item_id", "text").toLocalIterator()]
-    return BenchmarkIndex([(i, h) for i, h in items if len(h)], shingle_words, least)
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    if size > MOST_BYTES:
+        raise ValueError(f"a benchmark of {size} bytes is too large to be copied to every task; search it in parts")
+    items: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
+    for row in rows.orderBy("item_id", "text").toLocalIterator():
+        words = min(shingle_words, len(shingle_hashes(row["text"], 1)))
+        items[words].append((row["item_id"], shingle_hashes(row["text"], shingle_words)))
+    shorter = [BenchmarkIndex(items[words], words, least) for words in range(1, shingle_words) if items[words]]
+    return BenchmarkIndex(items[shingle_words], shingle_words, least, shorter)
 
 
 def contaminated(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:

@@ -27,12 +27,28 @@ STRENGTH = 5.0
 TEXT_WEIGHT = 0.1
 """Neighbouring trigrams share letters, so each counts for a part of an independent observation."""
 
-_MARKUP = re.compile(r"(?is)<!--.*?-->|<(script|style|nav|title)\b.*?</\1\s*>|<[^>]*>")
+_TAG = re.compile(r"(?i)<(?:(!--)|(script|style|nav|title)\b)?")
+_ENDS = {"!--": re.compile("-->")} | {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "nav", "title")}
 
 
 def visible_text(page: str | None) -> str:
-    """What a page shows, without scripts, styles and navigation."""
-    return html.unescape(_MARKUP.sub(" ", page or ""))
+    """What a page shows, without scripts, styles and navigation. Of one that is never closed, only the tag goes.
+
+    An end that was looked for in vain is not looked for again, so the time grows with the length of the page only.
+    """
+    page, shown, at, never = page or "", [], 0, set()
+    while tag := _TAG.search(page, at):
+        kind, end = (tag[1] or tag[2] or "").lower(), None
+        if kind and kind not in never:
+            end = _ENDS[kind].search(page, tag.end())
+            if end is None:
+                never.add(kind)
+        close = end.end() if end else page.find(">", tag.start()) + 1
+        if not close:
+            break
+        shown.append(page[at : tag.start()])
+        at = close
+    return html.unescape(" ".join([*shown, page[at:]]))
 
 
 def trigram_buckets(text: str) -> np.ndarray:
@@ -77,7 +93,7 @@ def host_of(url: Column) -> Column:
 
 def declared_language(page: Column) -> Column:
     """Primary language in the ``lang`` attribute of the ``html`` element; empty if there is none."""
-    found = F.regexp_extract(F.coalesce(page, F.lit("")), r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1)
+    found = F.regexp_extract(F.coalesce(page, F.lit("")), r"""(?i)<html\b[^<>]*?\slang\s*=\s*["']?([a-z]+)""", 1)
     return F.lower(found)
 
 

@@ -16,11 +16,11 @@ from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.sizing import broadcast_if_small, materialize
+from roadpulse.sources.arrow_files import open_folder
 
 MAGIC = b"\x1f\x8b\x08"
 PIECE = 1 << 16
@@ -51,7 +51,7 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 100) -> None
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_folder(folder)
         name = f"{uuid.uuid4().hex}.warc.gz"
         store.create_dir(path, recursive=True)
         with store.open_output_stream(f"{path}/{name}", compression=None) as out:
@@ -121,7 +121,7 @@ def read_archives(spark: SparkSession, files: DataFrame, split_bytes: int = 32 <
 
 def records_from(file: str, start: int, end: int) -> Iterator[bytes]:
     """The records of an archive that start from byte ``start`` on and before ``end``."""
-    store, path = fs.FileSystem.from_uri(file)
+    store, path = open_folder(file)
     with store.open_input_file(path) as raw, io.BufferedReader(raw, 1 << 20) as source:
         at = next((p for p in _marks(source, start, end) if _is_record(source, p)), None)
         while at is not None and at < end:

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import random
+import time
 from collections import Counter
 
 import corpus_pipeline
@@ -225,3 +227,59 @@ def test_pipeline_keeps_clean_documents_once_per_group(spark):
     assert out.columns == [*documents.columns, "shard"]
     leaks = queries.benchmark_leaks(spark, folder)
     assert out.count() > 0 and out.join(leaks, "doc_id").count() == 0
+
+
+def test_short_benchmark_items_are_found_inside_longer_texts(spark, monkeypatch):
+    items = [(1, "Name the longest river"), (2, "Why?"), (3, "Name the longest river of the old world today")]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    index = decontaminate.benchmark_index(table)
+    text = "stone wall and then name the LONGEST river, they said once more"
+    assert index.found_in(text) == {1: (1.0, 4)}
+    assert index.found_in("name the longest river") == {1: (1.0, 0)}
+    assert index.found_in("name the longest bridge") == {}
+    assert set(index.found_in(items[2][1] + " and why")) == {1, 2, 3}
+    monkeypatch.setattr(decontaminate, "MOST_BYTES", 10)
+    with pytest.raises(ValueError, match="too large"):
+        decontaminate.benchmark_index(table)
+
+
+def every_window(text, items, size=5):
+    """Items in a text by comparing each window word for word, shingle weights included."""
+    bags = {i: Counter(decontaminate.shingle_hashes(t, size).tolist()) for i, t in items}
+    holders = Counter(h for bag in bags.values() for h in bag)
+    weight = {h: math.log1p(len(items) / n) for h, n in holders.items()}
+    hashes, found = decontaminate.shingle_hashes(text, size).tolist(), {}
+    for item, bag in bags.items():
+        width = min(bag.total(), len(hashes))
+        for start in range(len(hashes) - width + 1):
+            window = Counter(hashes[start : start + width])
+            both, either = (sum(n * weight.get(h, math.log1p(len(items))) for h, n in c.items()) for c in (bag & window, bag | window))
+            if both / either >= 0.8 and both / either > found.get(item, 0) + 1e-12:
+                found[item] = both / either
+    return found
+
+
+def test_leaks_equal_a_comparison_of_every_window(spark):
+    """Made-up items over few words, and texts with changed copies of them."""
+    draw = random.Random(3)
+    items = [(i, " ".join(draw.choices("abcdefghijklmnop", k=draw.randint(5, 40)))) for i in range(30)]
+    index = decontaminate.benchmark_index(spark.createDataFrame(items, "item_id long, text string"))
+    hits = 0
+    for _ in range(60):
+        words = draw.choice(items)[1].split()
+        words[draw.randrange(len(words))] = "x"
+        text = " ".join(draw.choices("abcdefgh", k=20) + words + draw.choices("abcdefgh", k=20) + draw.choice(items)[1].split())
+        expected = every_window(text, items)
+        assert {i: alike for i, (alike, _) in index.found_in(text).items()} == pytest.approx(expected)
+        hits += len(expected)
+    assert hits > 60
+
+
+def test_visible_text_takes_time_in_proportion_to_the_page():
+    page = "<p>a <b>c</b><!-- <x> --> d<script>if (a<b) x()</SCRIPT > e<nav>f < g"
+    assert language.visible_text(page).split() == ["a", "c", "d", "e", "f", "<", "g"]
+    # Made-up pages of about a megabyte on which nothing is ever closed.
+    for unclosed in ("<!-- ", "<script ", "<", "<nav>", "<title><!--"):
+        began = time.process_time()
+        language.visible_text(unclosed * (1_000_000 // len(unclosed)))
+        assert time.process_time() - began < 10
