@@ -15,15 +15,20 @@ def byte_table(changes: dict[int, int]) -> bytes:
 
 
 def translated(texts: pa.Array, table: bytes) -> pa.Array:
-    """``texts`` with every byte replaced by ``table``, which must leave the bytes from 128 on alone; null stays null."""
-    valid, offsets, data = texts.buffers()
-    new = pa.py_buffer(data.to_pybytes().translate(table) if data else b"")
-    return type(texts).from_buffers(len(texts), offsets, new, valid, texts.null_count, texts.offset)
+    """``texts`` with every byte replaced by ``table``, which must leave the bytes from 128 on alone; null becomes empty."""
+    texts = pc.fill_null(texts, "")
+    _, offsets, data = texts.buffers()
+    if not len(texts) or data is None:
+        return texts
+    # A slice shares the buffers of all rows, of which only its own are copied.
+    ends = np.frombuffer(offsets, np.int64 if pa.types.is_large_string(texts.type) else np.int32)[texts.offset :][: len(texts) + 1]
+    own = data.slice(int(ends[0]), int(ends[-1] - ends[0])).to_pybytes().translate(table)
+    return type(texts).from_buffers(len(texts), pa.py_buffer(ends - ends[0]), pa.py_buffer(own))
 
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words (runs of anything but ASCII white space) in order, and for each the index of its text."""
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    lists = pc.ascii_split_whitespace(texts)
     words, owner = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
     # Leading and trailing white space give empty strings.
     real = pc.greater(pc.binary_length(words), 0)

@@ -58,7 +58,7 @@ class _Phrases:
     """The words of some texts in order, with the phrases of one to four words that begin at each."""
 
     def __init__(self, langs: pa.Array, texts: pa.Array) -> None:
-        lines = pc.split_pattern(translated(pc.fill_null(texts, ""), BREAKS), "\n")
+        lines = pc.split_pattern(translated(texts, BREAKS), "\n")
         line_text = pc.list_parent_indices(lines).to_numpy()
         cut = pc.ascii_split_whitespace(lines.flatten())
         words, line = cut.flatten(), pc.list_parent_indices(cut).to_numpy()
@@ -102,6 +102,8 @@ def _counts(docs: DataFrame, chosen: Callable[[_Phrases], list[tuple[np.ndarray,
         for piece in pieces(batches, "text", PIECE_BYTES):
             phrases = _Phrases(piece["lang"], piece["text"])
             yield from (phrases.counted(at, size) for at, size in chosen(phrases) if len(at))
+            # Arrow would keep freed memory for itself, and tasks share what an executor has.
+            pa.default_memory_pool().release_unused()
 
     found = docs.mapInArrow(counted, "lang string, size int, phrase string, hash long, f long")
     summed = found.groupBy("lang", "size", "phrase").agg(F.first("hash").alias("hash"), F.sum("f").alias("f"))
