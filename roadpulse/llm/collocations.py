@@ -25,9 +25,9 @@ from roadpulse.llm.arrow_text import byte_table, pieces, translated
 
 BREAKS = byte_table({b: 10 for b in b".,;:!?\n\x0b\x0c\r"})
 """Phrases don't reach across these characters."""
-BITMAP_BITS = 27
+BITMAP_BITS = 25
 """Bitmaps have two to this power bits."""
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 """Text that is counted at once in a task."""
 
 def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
