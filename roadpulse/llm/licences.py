@@ -16,6 +16,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadpulse.functions.sizing import materialize
+
 GNU_NOTICE = (
     "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as "
     "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
@@ -133,20 +135,42 @@ def template_table(spark: SparkSession, templates: list[tuple[str, set[str]]], l
 def _best_stretch(least: float) -> Column:
     """The stretch from a shared bigram to one of those in ``reach`` that fits the template best, null if none reaches ``least``."""
 
-    def measured(n: Column) -> Column:
-        return F.struct(n.alias("n"), F.size(F.array_distinct(F.slice("reach.gram", 1, n))).alias("shared"))
-
-    def rated(m: Column) -> Column:
-        end = F.get("reach.at", m["n"] - 1)
+    def rated(hit: Column, n: Column) -> Column:
+        shared = n + 1
         # A bigram that comes again counts once on either side.
-        size = end - F.col("at") + 1 - (m["n"] - m["shared"])
-        dice = 2 * m["shared"] / (size + F.col("total"))
+        again = hit["nth"] - F.col("nth") - n
+        dice = 2 * shared / (hit["at"] - F.col("at") + 1 - again + F.col("total"))
         # A long template that fits says more than a short one that is part of it.
-        names = {"fit": dice * m["shared"], "dice": dice, "order": -F.col("template"), "start": F.col("at"), "end": end, "licence": F.col("licence")}
+        names = {"fit": dice * shared, "dice": dice, "order": -F.col("template"), "start": F.col("at"), "end": hit["at"], "licence": F.col("licence")}
         return F.struct(*[value.alias(name) for name, value in names.items()])
 
-    ends = F.transform(F.sequence("fewest", F.size("reach")), measured)
-    return F.array_max(F.filter(F.transform(ends, rated), lambda r: r["dice"] >= least))
+    return F.array_max(F.filter(F.transform("reach", rated), lambda r: r["dice"] >= least))
+
+
+def _without_overlaps(fits: DataFrame) -> DataFrame:
+    """What remains of the stretches ``best`` of each text ``of`` if the best one is taken, all that overlap it go, and so on.
+
+    A stretch that is the best at each of its words is sure to be taken, and what overlaps it is sure to go. That settles
+    nearly all of them; only the others are held against each other.
+    """
+    ranked = materialize(fits.withColumn("rank", F.row_number().over(Window.partitionBy("of").orderBy(F.desc("best")))))
+    # A bigram takes two words. Two notices may share the gap between them but no word.
+    words = F.explode(F.sequence("best.start", F.col("best.end") + 1)).alias("word")
+    at_words = ranked.select("of", "rank", words).withColumn("top", F.min("rank").over(Window.partitionBy("of", "word")))
+    tops = at_words.groupBy("of", "rank").agg(F.collect_set("top").alias("tops"))
+    tops = materialize(tops.withColumn("sure", F.size(F.array_remove("tops", F.col("rank"))) == 0))
+    sure = tops.where("sure").select("of", "rank")
+    unsure = tops.where("not sure").select("of", "rank", F.explode("tops").alias("top"))
+    gone = unsure.join(sure.withColumnRenamed("rank", "top"), ["of", "top"], "left_semi").select("of", "rank")
+    rest = ranked.join(sure, ["of", "rank"], "left_anti").join(gone, ["of", "rank"], "left_anti")
+
+    def add(kept: Column, one: Column) -> Column:
+        clash = F.exists(kept, lambda k: (k["start"] <= one["end"] + 1) & (one["start"] <= k["end"] + 1))
+        return F.when(clash, kept).otherwise(F.concat(kept, F.array(one)))
+
+    rest = rest.groupBy("of").agg(F.sort_array(F.collect_list("best"), asc=False).alias("ranked"))
+    rest = rest.select("of", F.explode(F.aggregate("ranked", F.slice("ranked", 1, 1), add)).alias("best"))
+    return ranked.join(sure, ["of", "rank"], "left_semi").select("of", "best").union(rest)
 
 
 def find_licences(
@@ -154,39 +178,42 @@ def find_licences(
 ) -> DataFrame:
     """The licence notices of each document: ``doc_id, licence, dice, passage``.
 
-    A notice is a stretch of words, anywhere in the text, that reaches ``least`` for some template. Of stretches that overlap, the
-    one that shares most with its template counts, ties going to the earlier template. ``passage`` is the stretch as written; equal
-    ones of a document give one row. Texts that are null, empty or without a notice give no row, repeated rows give the same one
-    once, and an empty table gives none. Templates of one word are passed over. Other columns aren't read.
+    A notice is a stretch of words, anywhere in the text, that reaches ``least`` for some template; for each template and first word
+    the best one is looked at. Of stretches that overlap, the one that shares most with its template counts, ties going to the earlier
+    template. Words between the shared ones lower the coefficient and repeated bigrams don't, but no stretch is longer than
+    twice what could match without repeats. ``passage`` is the stretch as written; equal ones of a document give one row. Texts
+    that are null, empty or without a notice give no row, repeated rows give the same one once, and an empty table gives none.
+    Templates of one word are passed over. Other columns aren't read. Time grows in proportion to the length of a text.
     """
     usable = [(licence, grams) for licence, text in templates if (grams := template_bigrams(text))]
     anchors = needed_words([grams for _, grams in usable], least)
     # As the only element of an array, the text is put in lower case once and not for each word.
     may_match = F.exists(F.array(F.lower(text_col)), lambda t: reduce(Column.__or__, [t.contains(w) for w in anchors], F.lit(False)))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(may_match)
-    texts = texts.withColumn("mark", F.xxhash64("text"))
+    # Within a struct, null ids are equal to each other.
+    texts = texts.withColumn("of", F.struct("doc_id", F.xxhash64("text").alias("mark")))
 
     # As many rows as the templates have bigrams, whatever the number of documents.
     table = F.broadcast(template_table(docs.sparkSession, usable, least))
-    hits = texts.select("doc_id", "mark", F.posexplode(bigrams(F.col("text"))).alias("at", "gram")).join(table, "gram").distinct()
-    longest = max((int(len(grams) * (2 - least) / least) for _, grams in usable), default=0)
-    # Repeated bigrams make a stretch longer than the distinct ones it has; no notice repeats more than half of them.
-    ahead = Window.partitionBy("doc_id", "mark", "template").orderBy("at").rangeBetween(0, 2 * longest)
-    near = hits.withColumn("reach", F.collect_list(F.struct("at", "gram")).over(ahead)).where(F.size("reach") >= F.col("fewest"))
-    fits = near.select("doc_id", "mark", _best_stretch(least).alias("best")).where("best is not null")
-
-    def add(kept: Column, one: Column) -> Column:
-        # Two notices may share the gap between them but no word.
-        clash = F.exists(kept, lambda k: (k["start"] <= one["end"] + 1) & (one["start"] <= k["end"] + 1))
-        return F.when(clash, kept).otherwise(F.concat(kept, F.array(one)))
-
-    ranked = fits.groupBy("doc_id", "mark").agg(F.sort_array(F.collect_list("best"), asc=False).alias("ranked"))
-    chosen = ranked.select("doc_id", "mark", F.explode(F.aggregate("ranked", F.slice("ranked", 1, 1), add)).alias("best"))
+    hits = texts.select("of", F.posexplode(bigrams(F.col("text"))).alias("at", "gram")).join(table, "gram").distinct()
+    in_text = Window.partitionBy("of", "template")
+    hits = hits.repartition("of", "template").withColumn("before", F.lag("at", 1, -1).over(Window.partitionBy("of", "template", "gram").orderBy("at")))
+    hits = hits.withColumn("nth", F.row_number().over(in_text.orderBy("at")))
+    # Measured in the longest matches of the template, so that one window serves templates of all sizes.
+    ahead = in_text.orderBy(F.col("at") / F.floor(F.col("total") * (2 - least) / least)).rangeBetween(0, 2)
+    near = hits.withColumn("reach", F.collect_list(F.struct("at", "nth", "before")).over(ahead))
+    near = near.withColumn("reach", F.filter("reach", lambda hit: hit["before"] < F.col("at"))).where(F.size("reach") >= F.col("fewest"))
+    chosen = _without_overlaps(near.select("of", _best_stretch(least).alias("best")).where("best is not null"))
 
     # Words with what follows them, so that joining some gives the text as written.
     words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
-    found = chosen.alias("c").join(texts.alias("t"), F.col("c.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("c.mark") == F.col("t.mark")))
-    written = F.array_join(F.slice(words, F.col("best.start") + 1, F.col("best.end") - F.col("best.start") + 2), "")
-    passage = F.regexp_replace(written, r"\s[^\p{L}\p{N}]*$", "")
-    rows = found.select("c.doc_id", "best.licence", "best.dice", passage.alias("passage"))
+
+    def as_written(words: Column, best: Column) -> Column:
+        written = F.array_join(F.slice(words, best["start"] + 1, best["end"] - best["start"] + 2), "")
+        return F.struct(best["licence"].alias("licence"), best["dice"].alias("dice"), F.regexp_replace(written, r"\s[^\p{L}\p{N}]*$", "").alias("passage"))
+
+    found = chosen.groupBy("of").agg(F.collect_list("best").alias("notices")).join(texts.dropDuplicates(["of"]), "of")
+    # Again as the only element of an array, so that a text is cut into words once and not for each notice.
+    notices = F.transform(F.array(words), lambda w: F.transform("notices", lambda best: as_written(w, best)))
+    rows = found.select("doc_id", F.explode(F.get(notices, F.lit(0))).alias("notice")).select("doc_id", "notice.*")
     return rows.groupBy("doc_id", "licence", "passage").agg(F.max("dice").alias("dice")).select("doc_id", "licence", "dice", "passage")
