@@ -4,7 +4,8 @@ Each source gets a target number of words. Its documents are laid end to end, ea
 copies expected of it (target over size), a random offset is added, and a document is taken once for
 every whole number its stretch crosses: never more than one copy off its expectation. Documents lie in
 order of their size, so every part of the size range is drawn evenly and the words taken come near
-the target.
+the target. A source with few documents, some of them long, can still miss it; such sources are drawn anew with their
+documents laid out in other orders.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ from roadpulse.llm.common import free_name, numbered, word_count
 
 UNIT = 1 << 24
 """Expected copies are counted in whole parts of this size, so that sums over any number of rows are exact."""
+TRIES = 16
+"""Draws that are compared in one pass over the rows."""
+STRIDES = [103, 107, 109, 113, 127, 131, 137, 139, 149, 151, 157, 163, 167, 173, 179, 181, 191, 193, 197, 199]
+"""Primes, whose remainders differ for small sources too. The rows of a source are also laid out in steps of these."""
+PLANNED = ["source", "source_size", "target", "first", "docs"]
 
 
 def source_targets(sources: DataFrame, most_copies: int = 3) -> DataFrame:
@@ -52,7 +58,8 @@ def mix(
     weights: list[float],
     most_copies: int = 3,
     seed: int = 17,
-    offsets: int = 16,
+    near: float = 0.01,
+    turns: int = 12,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -61,7 +68,8 @@ def mix(
 
     ``size`` is the number of words (0 for a null text); ``source_size`` and ``target`` belong to the
     row's source, a null source being one of its own. ``copies`` is 0 for a row left out and at most
-    ``most_copies``. Of ``offsets`` random offsets a source uses the one that comes nearest its target. The
+    ``most_copies``. Several random offsets are tried for each source, and the one that comes nearest its target is used. Sources
+    that are further than the share ``near`` from their target are tried again in other orders, up to ``turns`` times in all. The
     same rows and ``seed`` give the same mix. Repeated rows are drawn one by one. An empty table gives an
     empty result; other columns of ``docs`` are not read.
     """
@@ -75,26 +83,48 @@ def mix(
 
     order = [F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64("doc_id"), F.col("doc_id")]
     rows = numbered(sized, order, "at")
-    firsts = rows.groupBy("source").agg(F.min("at").alias("first"))
+    firsts = rows.groupBy("source").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("docs"))
     rate = F.coalesce(F.round(F.col("target") / F.nullif("source_size", F.lit(0)) * UNIT), F.lit(0)).cast("long")
-    plan = _join_source(firsts, targets).withColumn("rate", rate)
-
-    def drawn(n: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), F.lit(n), F.col("source")), F.lit(UNIT))
-
-    tried = _join_source(rows, broadcast_if_small(plan)[0]).groupBy("source", "source_size", "target", "first", "rate")
-    tried = tried.agg(*[F.sum(F.col("size") * _crossed(drawn(n))).alias(f"taken{n}") for n in range(offsets)])
-    misses = [F.struct(F.abs(F.col(f"taken{n}") - F.col("target")), drawn(n).alias("offset")) for n in range(offsets)]
-    plan = tried.withColumn("offset", F.array_min(F.array(*misses))["offset"])
-    plan = plan.select("source", "source_size", "target", "first", "rate", "offset")
+    no_draw = F.lit(None).cast("struct<miss:double,stride:long,offset:long>")
+    plan = materialize(_join_source(firsts, targets).select(*PLANNED, rate.alias("rate"), no_draw.alias("draw")))
+
+    open_ones = F.col("draw").isNull() | (F.col("draw.miss") > near * F.col("target"))
+    for turn in range(turns):
+        missed = plan.where(open_ones)
+        if missed.isEmpty():
+            break
+        plan = materialize(plan.where(~open_ones).union(_tried(rows, missed, seed, turn)))
     return _join_source(rows, broadcast_if_small(plan)[0]).select(
-        "doc_id", "source", "size", "source_size", "target", _crossed(F.col("offset")).alias("copies")
+        "doc_id", "source", "size", "source_size", "target", _crossed(F.col("draw.stride"), F.col("draw.offset")).alias("copies")
     )
 
 
-def _crossed(offset: Column) -> Column:
-    """Whole numbers that a row's stretch of expected copies crosses."""
-    start = (F.col("at") - F.col("first")) * F.col("rate") + offset
+def _tried(rows: DataFrame, plan: DataFrame, seed: int, turn: int) -> DataFrame:
+    """The sources of ``plan`` with the best draw so far, after ``TRIES`` more. The first turn keeps documents in order of size."""
+
+    def drawn(n: int) -> tuple[Column, Column]:
+        def number(what: str) -> Column:
+            return F.xxhash64(F.lit(seed), F.lit(turn * TRIES + n), F.lit(what), F.col("source"))
+
+        step = F.get(F.array(*map(F.lit, STRIDES)), F.pmod(number("stride"), F.lit(len(STRIDES))).cast("int")).cast("long")
+        # A stride visits every document once unless it divides their number.
+        stride = F.when(F.lit(turn > 0) & (F.col("docs") % step != 0), step).otherwise(F.lit(1).cast("long"))
+        return stride, F.pmod(number("offset"), F.lit(UNIT))
+
+    keys = [*PLANNED, "rate", "draw"]
+    sums = [F.sum(F.col("size") * _crossed(*drawn(n))).alias(f"taken{n}") for n in range(TRIES)]
+    tried = _join_source(rows.select("source", "size", "at"), broadcast_if_small(plan)[0]).groupBy(*keys).agg(*sums)
+    draws = []
+    for n in range(TRIES):
+        stride, offset = drawn(n)
+        miss = F.abs(F.col(f"taken{n}") - F.col("target"))
+        draws.append(F.struct(miss.alias("miss"), stride.alias("stride"), offset.alias("offset")))
+    return tried.select(*PLANNED, "rate", F.array_min(F.array("draw", *draws)).alias("draw"))
+
+
+def _crossed(stride: Column, offset: Column) -> Column:
+    """Whole numbers that a row's stretch of expected copies crosses, with the source's rows laid out ``stride`` places apart."""
+    start = F.pmod((F.col("at") - F.col("first")) * stride, F.col("docs")) * F.col("rate") + offset
     return F.floor((start + F.col("rate")) / UNIT) - F.floor(start / UNIT)
 
 

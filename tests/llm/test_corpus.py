@@ -26,6 +26,18 @@ def test_mix_comes_near_its_targets(spark):
     assert again.set_index("doc_id")["copies"].to_dict() == mixed.set_index("doc_id")["copies"].to_dict()
 
 
+def test_small_sources_with_long_documents_also_come_near_their_targets(spark):
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
+    mixed = mixing.mix(docs, [5.0, 2.0, 1.0]).toPandas()
+    mixed["words"] = mixed["size"] * mixed["copies"]
+    for _, rows in mixed.groupby("source", dropna=False):
+        target, expected = rows["target"].iloc[0], rows["target"].iloc[0] / rows["source_size"].iloc[0]
+        assert rows["words"].sum() == pytest.approx(target, rel=0.01)
+        # Systematic sampling: no row is more than one copy off its expectation, and neither is their sum.
+        assert rows["copies"].between(math.floor(expected), math.ceil(expected)).all()
+        assert abs(rows["copies"].sum() - expected * len(rows)) < 1.001
+
+
 def test_targets_stop_at_three_times_the_size(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), ("c", 290, 1.0), ("d", 0, 5.0)], "source string, source_size long, weight double")
     targets = {r.source: r.target for r in mixing.source_targets(sources).collect()}
