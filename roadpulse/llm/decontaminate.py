@@ -179,7 +179,10 @@ def contaminated(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    """The rows of ``docs`` without any benchmark item, with all their columns."""
+    """The rows of ``docs`` without any benchmark item, with all their columns.
+
+    Each row is judged by its own text: repeated rows stay or go alike, null and empty texts stay, and an empty table stays empty.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(index)
     name = free_name(docs, "_leaks")
 

@@ -71,9 +71,10 @@ def graded(toxic: pd.Series, uses: pd.Series, grades: int = 3) -> pd.Series:
     return np.ceil(rank * grades).astype(int).reindex(toxic.index, fill_value=0)
 
 
-def fit(words: pd.DataFrame, grade: pd.Series, steps: int = 1_000, penalty: float = 1e-5) -> SeverityModel:
+def fit(words: pd.DataFrame, grade: pd.Series, steps: int = 1_000, penalty: float = 0.04) -> SeverityModel:
     """Fit weights and thresholds to the words of documents, ``doc_id, word, n``, and each document's grade.
 
+    ``penalty`` holds the weights back as much as a fixed number of documents would, so it matters most where few are labelled.
     Without documents, or with one grade only, nothing can be told apart and every text scores that grade.
     """
     levels = int(grade.max()) if len(grade) else 0
@@ -111,7 +112,7 @@ def _ascend(row, column, value, grade, width, levels, steps, penalty):
         later = np.cumsum(by_threshold[::-1])[::-1]
         gradient = np.concatenate(
             [
-                np.bincount(column, weights=value * by_total[row], minlength=width) / docs - penalty * weights,
+                np.bincount(column, weights=value * by_total[row], minlength=width) / docs - penalty / docs * weights,
                 later[:1] / docs,
                 later[1:] * gaps / docs,
             ]
@@ -164,6 +165,10 @@ def score(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """The rows of ``docs`` that are not toxic, with all their columns."""
+    """The rows of ``docs`` that are not toxic, with all their columns.
+
+    Each row is judged by its own text: repeated rows stay or go alike, null and empty texts stay unless the model was fitted on
+    toxic documents alone, and an empty table stays empty.
+    """
     name = free_name(docs, "_severity")
     return docs.withColumn(name, severity(F.col("text"), model)).where(F.col(name)["toxicity"] < 0.5).drop(name)

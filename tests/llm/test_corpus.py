@@ -241,6 +241,49 @@ def test_pipeline_keeps_clean_documents_once_per_group(spark):
     assert out.count() > 0 and out.join(leaks, "doc_id").count() == 0
 
 
+@pytest.fixture(scope="module")
+def small_corpus(spark, tmp_path_factory):
+    """Made-up tables for the tests: clean, toxic, copied, leaked and odd documents, with columns named like those stages add."""
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefghiklmnoprstu", k=6)) for _ in range(3000)]
+
+    def prose(length=60):
+        return " ".join(draw.choices(words, k=length))
+
+    kept = {n: prose() for n in range(100)}
+    toxic = {n: f"{prose(20)} idiot moron {prose(20)} scum" for n in range(100, 140)}
+    copies = {n: kept[n - 200] for n in range(200, 220)}
+    item = prose(20)
+    leaks = {n: f"{prose(30)} {item} {prose(30)}" for n in range(300, 305)}
+    odd = [(400, None), (401, ""), (None, prose()), (None, None), (1, kept[1])]
+    rows = [*kept.items(), *toxic.items(), *copies.items(), *leaks.items(), *odd]
+    folder = str(tmp_path_factory.mktemp("corpus"))
+    docs = spark.createDataFrame([(*r, "en", f"site{i % 3}") for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    docs = docs.selectExpr("*", "1 as _severity", "2 as _gone", "3 as _leaks", "4 as _copies")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    labels = [(n, int(n >= 100)) for n in [*range(0, 100, 2), *range(100, 140, 2)]]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return folder, docs
+
+
+@pytest.mark.parametrize(
+    ("stage", "gone"),
+    [
+        (corpus_pipeline.remove_toxic, set(range(100, 140))),
+        # The null text is like the empty one: both have no words.
+        (corpus_pipeline.remove_near_duplicates, {*range(200, 220), 401}),
+        (corpus_pipeline.remove_benchmark_leaks, set(range(300, 305))),
+    ],
+)
+def test_each_filter_drops_what_it_should_and_nothing_else(spark, small_corpus, stage, gone):
+    folder, docs = small_corpus
+    left = stage(spark, docs, folder)
+    assert left.columns == docs.columns
+    assert Counter(left.collect()) == Counter(r for r in docs.collect() if r.doc_id not in gone)
+    assert stage(spark, docs.limit(0), folder).count() == 0
+
+
 def test_short_benchmark_items_are_found_inside_longer_texts(spark, monkeypatch):
     items = [(1, "Name the longest river"), (2, "Why?"), (3, "Name the longest river of the old world today")]
     table = spark.createDataFrame(items, "item_id long, text string")
