@@ -22,6 +22,9 @@ from roadpulse.sources.envelopes import FIELDS, array_elements, parsed_responses
 from roadpulse.sources.event_search import call_windows
 
 WINDOW_FORMAT = "yyyy-MM-dd HH:mm:ss"
+BOUNDS = ("window_start", "window_end")
+# Events of one answer that meet its requests in one task.
+PIECE = 100
 
 
 def history_request_windows(fetch_ranges: DataFrame, purpose: str = "archive") -> DataFrame:
@@ -109,7 +112,13 @@ def fetch_load_match(
 
 def answers(asked: DataFrame, recordings: DataFrame, endpoint: str) -> DataFrame:
     """``asked`` (one row per request, with its bounds) with the parsed newest answer; ``reason`` says why there is none."""
-    answered = asked.join(latest_answers(recordings, endpoint), ["window_start", "window_end"], "left")
+    # An answer that many requests share is parsed once.
+    return asked.join(materialize(_parsed_answers(asked, recordings, endpoint)), [*BOUNDS])
+
+
+def _parsed_answers(asked: DataFrame, recordings: DataFrame, endpoint: str) -> DataFrame:
+    """The parsed newest answer for each pair of bounds in ``asked``."""
+    answered = asked.select(*BOUNDS).distinct().join(latest_answers(recordings, endpoint), [*BOUNDS], "left")
     missing = F.col("recording_id").isNull()
     parsed = parsed_responses(answered.withColumn("endpoint", F.lit(endpoint)))
     return parsed.withColumn("reason", F.when(missing, F.lit("no answer")).otherwise(F.col("reason")))
@@ -269,10 +278,20 @@ def fetch_load_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fetched_rows(asked: DataFrame, recordings: DataFrame, endpoint: str) -> DataFrame:
-    """One row per element of every good answer, with the request's columns and the sixteen feed fields."""
-    good = answers(asked, recordings, endpoint).where(F.col("reason").isNull())
-    elements = good.select(*asked.columns, F.posexplode("_elements").alias("position", "e"))
-    return elements.select(*asked.columns, "position", *[F.col(f"e.{f}").alias(f) for f in FIELDS])
+    """One row per element of every good answer, with the request's columns and the sixteen feed fields.
+
+    Each answer is parsed once, however many requests share it. Requests then meet its events piece by piece, so that the rows
+    of a month that all ask for are spread over many tasks.
+    """
+    good = _parsed_answers(asked, recordings, endpoint).where(F.col("reason").isNull())
+    elements = good.select(*BOUNDS, F.posexplode("_elements").alias("position", "e"))
+    piece = F.floor(F.col("position") / PIECE).alias("piece")
+    events = materialize(elements.select(*BOUNDS, piece, "position", *[F.col(f"e.{f}").alias(f) for f in FIELDS]))
+    pieces = events.select(*BOUNDS, "piece").distinct()
+    # These rows are few and short but give many: without a number, Spark would put them in one task.
+    tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = asked.join(pieces, [*BOUNDS]).repartition(tasks)
+    return wanted.join(events, [*BOUNDS, "piece"]).select(*asked.columns, "position", *FIELDS)
 
 
 def history_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,3 +130,13 @@ def test_scans_give_each_request_its_newest_answer(spark, newest, scan, endpoint
         request = (r.range_id, r.window_start, r.window_end)
         sizes[request] = sizes.get(request, 0) + 1
     assert all(n == len(_elements(newest[endpoint, start, end], key)) for (_, start, end), n in sizes.items())
+
+
+def test_an_answer_that_many_requests_share_is_parsed_once(spark):
+    """Made-up requests for one range, and its answer."""
+    asked = spark.range(40).selectExpr("id AS range_id", "'2018-01-01 00:00:00' AS window_start", "'2018-01-31 23:59:59' AS window_end")
+    body = json.dumps({"data": [{"id": f"EV{n}"} for n in range(250)]})
+    call = asked.limit(1).selectExpr("1L AS recording_id", "'history' AS endpoint", "window_start", "window_end", "now() AS received_at", "200 AS status")
+    rows = fetch._fetched_rows(asked, call.withColumn("body", F.lit(body)), "history")
+    assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert {(r.range_id, r.position, r.id) for r in rows.collect()} == {(n, p, f"EV{p}") for n in range(40) for p in range(250)}
