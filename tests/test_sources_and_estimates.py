@@ -5,13 +5,16 @@ from __future__ import annotations
 
 import json
 import math
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from roadpulse.functions.geometry import decode_wkb_lines
 from roadpulse.plans import archive, feed, reports, spatial, tables
 from roadpulse.plans.load import load_and_match_job
+from roadpulse.sources import envelopes
 from roadpulse.sources.envelopes import FIELDS
 from tests.conftest import data_dir
 
@@ -152,3 +155,20 @@ def test_approx_clearance_quantiles_rank_error(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-9]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("parse", [envelopes._parse_envelopes, envelopes._element_texts])
+def test_parsing_holds_the_objects_of_one_answer_at_a_time(parse):
+    """Made-up answers of a thousand events each."""
+    body = json.dumps({"data": [{"id": f"EV{n}", "summaryDescription": f"lane {n} closed"} for n in range(1000)]})
+
+    def peak(answers: int) -> int:
+        bodies, keys = pa.array([body] * answers), pa.array(["data"] * answers)
+        tracemalloc.start()
+        assert len(parse.func(bodies, keys)) == answers
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    peak(1)
+    assert peak(20) < 3 * peak(1)
