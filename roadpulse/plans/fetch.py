@@ -18,6 +18,7 @@ from roadpulse.plans import tables
 from roadpulse.plans.load import LoadResult, load_and_match
 from roadpulse.session import new_work_dir
 from roadpulse.sources import archive
+from roadpulse.sources.archive_sink import gzipped_block
 from roadpulse.sources.envelopes import FIELDS, array_elements, parsed_responses
 from roadpulse.sources.event_search import call_windows
 
@@ -120,7 +121,7 @@ def _parsed_answers(asked: DataFrame, recordings: DataFrame, endpoint: str) -> D
     """The parsed newest answer for each pair of bounds in ``asked``."""
     answered = asked.select(*BOUNDS).distinct().join(latest_answers(recordings, endpoint), [*BOUNDS], "left")
     missing = F.col("recording_id").isNull()
-    parsed = parsed_responses(answered.withColumn("endpoint", F.lit(endpoint)))
+    parsed = parsed_responses(_spread(answered.withColumn("endpoint", F.lit(endpoint))))
     return parsed.withColumn("reason", F.when(missing, F.lit("no answer")).otherwise(F.col("reason")))
 
 
@@ -227,21 +228,21 @@ def fetch_archive(fetch_ranges: DataFrame, recordings: DataFrame, out_dir: str)
 
     A range is archived only if all of its calls succeeded. The archives become visible together, by one rename.
     """
-    spark = fetch_ranges.sparkSession
     wanted = fetch_ranges.where(F.col("purpose") == "archive")
     asked = materialize(history_request_windows(wanted))
-    bounds = asked.select("window_start", "window_end").distinct()
-    # A window that many ranges share is parsed once.
-    parsed = materialize(history_answers(bounds, recordings))
-    calls = asked.join(parsed, ["window_start", "window_end"])
-    failed = materialize(calls.where(F.col("reason").isNotNull()).drop("lines"))
+    # A window that many ranges share is parsed and compressed once.
+    lines = history_answers(asked.select(*BOUNDS).distinct(), recordings)
+    parsed = materialize(lines.withColumn("block", gzipped_block("lines")).drop("lines"))
+    calls = asked.join(parsed.drop("block"), [*BOUNDS])
+    failed = materialize(calls.where(F.col("reason").isNotNull()))
     good = calls.join(failed.select("range_id").distinct(), "range_id", "left_anti")
 
     ranges = windows.parsed_ranges(wanted).select(
         "range_id", archive.range_archive_name(F.col("_start"), F.col("_end"), F.col("requested_at")).alias("archive")
     )
-    lines = good.select("range_id", "window_no", F.posexplode("lines").alias("position", "line")).join(ranges, "range_id")
-    archive.write_range_archives(lines, out_dir)
+    named = _spread(good.select("range_id", "window_no", *BOUNDS).join(ranges, "range_id"))
+    blocks = parsed.where(F.col("block").isNotNull()).select(*BOUNDS, "block")
+    archive.write_range_archives(named.join(blocks, [*BOUNDS]), out_dir)
     failed = failed.select("range_id", "window_no", "window_start", "window_end", "status", "reason")
     return ArchiveReport(invalid=materialize(windows.invalid_ranges(wanted)), left_out=failed)
 
@@ -254,7 +255,7 @@ def archive_from_service(fetch_ranges: DataFrame, out_dir: str, calls_dir: str,
 
 def history_answers(bounds: DataFrame, recordings: DataFrame) -> DataFrame:
     """For each pair of bounds the newest answer's ``status``, ``reason`` if it failed, and ``lines``, its elements as written."""
-    answered = bounds.join(latest_answers(recordings, "history"), ["window_start", "window_end"], "left")
+    answered = _spread(bounds.join(latest_answers(recordings, "history"), [*BOUNDS], "left"))
     lines = F.when(F.col("status") == 200, array_elements("body", "data"))
     reason = (
         F.when(F.col("recording_id").isNull(), "no answer")
@@ -264,6 +265,11 @@ def history_answers(bounds: DataFrame, recordings: DataFrame) -> DataFrame:
     return answered.withColumn("lines", lines).select("window_start", "window_end", "status", reason.alias("reason"), "lines")
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Few rows that bring much work each, over all tasks: without a number of partitions, Spark would put them in one."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def fetch_load_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the recorded answers to every load request of ``data_dir`` into its stored table, then match."""
     result, _ = fetch_load_match(
@@ -288,9 +294,7 @@ def _fetched_rows(asked: DataFrame, recordings: DataFrame, endpoint: str) -> Dat
     piece = F.floor(F.col("position") / PIECE).alias("piece")
     events = materialize(elements.select(*BOUNDS, piece, "position", *[F.col(f"e.{f}").alias(f) for f in FIELDS]))
     pieces = events.select(*BOUNDS, "piece").distinct()
-    # These rows are few and short but give many: without a number, Spark would put them in one task.
-    tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = asked.join(pieces, [*BOUNDS]).repartition(tasks)
+    wanted = _spread(asked.join(pieces, [*BOUNDS]))
     return wanted.join(events, [*BOUNDS, "piece"]).select(*asked.columns, "position", *FIELDS)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse.plans import fetch, tables
 from roadpulse.plans.sql import reference_sql
 from roadpulse.session import new_work_dir
+from roadpulse.sources import archive
 from roadpulse.sources.archive import read_range_archives
 from roadpulse.sources.envelopes import FIELDS, parse_envelope
 from tests.compare import assert_same_rows, duck_connection, rows_of_duck, rows_of_spark
@@ -140,3 +141,22 @@ def test_an_answer_that_many_requests_share_is_parsed_once(spark):
     rows = fetch._fetched_rows(asked, call.withColumn("body", F.lit(body)), "history")
     assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
     assert {(r.range_id, r.position, r.id) for r in rows.collect()} == {(n, p, f"EV{p}") for n in range(40) for p in range(250)}
+
+
+def test_a_month_that_many_ranges_share_is_compressed_once(spark, monkeypatch):
+    """Made-up ranges over one month, and its answer: the archives get the month's block as it is."""
+    ranges = spark.range(30).selectExpr(
+        "id AS range_id", "'archive' AS purpose", "'2018-01-01 00:00:00' AS start_text", "'2018-01-31 23:59:59' AS end_text",
+        "timestamp_ntz'2018-02-01 00:00:00' AS requested_at",
+    )
+    call = spark.range(1).selectExpr(
+        "id AS recording_id", "'history' AS endpoint", "'2018-01-01 00:00:00' AS window_start", "'2018-01-31 23:59:59' AS window_end",
+        "now() AS received_at", "200 AS status",
+    ).withColumn("body", F.lit(json.dumps({"data": [{"id": f"EV{n}"} for n in range(50)]})))
+    handed = []
+    write = archive.write_range_archives
+    monkeypatch.setattr(archive, "write_range_archives", lambda rows, out: (handed.append(rows.count()), write(rows, out)))
+    out = new_work_dir(spark, "ranges")
+    fetch.fetch_archive(ranges, call, out)
+    assert handed == [30]
+    assert {(r.range_id, r.line_no, r.id) for r in read_range_archives(spark, out).collect()} == {(n, i, f"EV{i}") for n in range(30) for i in range(50)}
