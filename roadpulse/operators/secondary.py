@@ -61,7 +61,7 @@ def secondary_accidents(loaded: DataFrame, radius_m: float = TWO_MILES_M) -> Dat
     months = F.sequence(month, F.date_trunc("month", open_until).cast("date"), F.expr("interval 1 month"))
     earlier = (
         placed.where(open_until > F.col("creation"))
-        .select("*", F.explode(months).alias("month"))
+        .select("facility", "creation", "close_time", "x", "y", F.explode(months).alias("month"))
         .withColumn("column", F.pmod(F.floor(F.col("x") / CELL_DEG), F.lit(_AROUND)))
         .withColumn("row", F.floor(F.col("y") / CELL_DEG))
         .alias("e")
@@ -69,14 +69,26 @@ def secondary_accidents(loaded: DataFrame, radius_m: float = TWO_MILES_M) -> Dat
     meet = [F.col(f"a.{c}") == F.col(f"e.{c}") for c in ("facility", "month", "column", "row")]
     still_open = F.col("e.close_time").isNull() | (F.col("e.close_time") > F.col("a.creation"))
     metres = great_circle_metres(F.col("a.x"), F.col("a.y"), F.col("e.x"), F.col("e.y"))
-    pairs = searching.join(earlier, [*meet, F.col("e.creation") < F.col("a.creation"), still_open]).select(
-        F.col("a.event_id").alias("event_id"),
+    near = great_circle_metres(F.col("a.x"), F.col("a.y"), F.col("e.x"), F.col("e.y"))
+    # Only numbers are kept per accident here, so its pairs, which can be very many, are counted as they arrive and never sorted.
+    found = (
+        searching.join(earlier, [*meet, F.col("e.creation") < F.col("a.creation"), still_open, near <= radius_m])
+        .groupBy(*[F.col(f"a.{c}") for c in ("event_id", "facility", "creation", "x", "y")])
+        .agg(F.max("e.creation").alias("latest"), F.count(F.lit(1)).alias("open_events"))
+        .alias("a")
+    )
+    # The events that began at that very time say which one it was.
+    began = [F.col("a.facility") == F.col("e.facility"), F.col("a.latest") == F.col("e.creation")]
+    candidate = F.struct(
         minutes_between("e.creation", "a.creation").alias("minutes_after"),
         F.col("e.event_id").alias("primary_event_id"),
         F.col("e.event_category").alias("primary_category"),
-        metres.alias("metres"),
+        near.alias("metres"),
+    )
+    primary = (
+        found.join(placed.alias("e"), [*began, still_open, near <= radius_m])
+        .groupBy("a.event_id", "a.creation", "a.facility", "a.x", "a.y", "a.open_events")
+        .agg(F.min(candidate).alias("p"))
     )
-    # The latest start is the fewest minutes before the accident.
-    primary = F.min(F.struct("minutes_after", "primary_event_id", "primary_category", "metres")).alias("p")
-    found = pairs.where(F.col("metres") <= radius_m).groupBy("event_id").agg(primary, F.count(F.lit(1)).alias("open_events"))
-    return found.select("event_id", "p.primary_event_id", "p.primary_category", "p.minutes_after", "p.metres", "open_events")
+    named = primary.groupBy("event_id").agg(F.min("p").alias("p"), F.sum("open_events").alias("open_events"))
+    return named.select("event_id", "p.primary_event_id", "p.primary_category", "p.minutes_after", "p.metres", "open_events")
