@@ -113,7 +113,8 @@ def fetch_load_match(
 
 def answers(asked: DataFrame, recordings: DataFrame, endpoint: str) -> DataFrame:
     """``asked`` (one row per request, with its bounds) with the parsed newest answer; ``reason`` says why there is none."""
-    # An answer that many requests share is parsed once.
+    # An answer that many requests share is parsed once, so the requests are read twice.
+    asked = materialize(asked)
     return asked.join(materialize(_parsed_answers(asked, recordings, endpoint)), [*BOUNDS])
 
 
