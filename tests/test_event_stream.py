@@ -7,7 +7,16 @@ import struct
 from datetime import datetime
 
 from roadpulse.schemas import EVENT_TABLE_SCHEMA, FEED_FIELDS, RAW_EVENT_SCHEMA
-from roadpulse.streaming.event_load import current_segment_counts, current_table, merge_is_due, start_event_stream
+from roadpulse.streaming.event_load import (
+    CHECKPOINT_WRITER,
+    PLAIN_CHECKPOINT_WRITER,
+    current_segment_counts,
+    current_table,
+    landed_runs,
+    merge_is_due,
+    start_event_stream,
+    start_writer,
+)
 
 
 def _land(spark, landing, run, records):
@@ -52,6 +61,26 @@ def test_waiting_runs_take_one_job_and_are_read(spark, tmp_path):
     assert counts == {("road", "other"): 1, ("road", "accident"): 1}
 
 
+def test_local_checkpoints_use_the_plain_writer(spark, tmp_path):
+    landing, used = str(tmp_path / "landing"), []
+    _land(spark, landing, 1, [("a", "crash", "-74.0")])
+
+    def load(name):
+        writer = landed_runs(spark, landing).writeStream.foreachBatch(lambda batch, _: used.append(batch.sparkSession.conf.get(CHECKPOINT_WRITER)))
+        start_writer(spark, writer, str(tmp_path / name), available_now=True).awaitTermination()
+
+    load("plain")
+    assert spark.conf.get(CHECKPOINT_WRITER, None) is None
+    named = PLAIN_CHECKPOINT_WRITER.replace("FileSystemBased", "FileContextBased")
+    spark.conf.set(CHECKPOINT_WRITER, named)
+    try:
+        load("named")
+        assert spark.conf.get(CHECKPOINT_WRITER) == named
+    finally:
+        spark.conf.unset(CHECKPOINT_WRITER)
+    assert used == [PLAIN_CHECKPOINT_WRITER, named]
+
+
 def test_merges_wait_for_many_runs():
     merges = [0]
     for version in range(1, 2501):
